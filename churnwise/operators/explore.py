@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.functions.timing import round_half_even, whole_days, year_month
+from churnwise.operators.features import reference_sql
 from churnwise.settings import SEGMENTS, RetentionSettings
 
 
@@ -203,3 +204,83 @@ def churn_distribution(recency: DataFrame) -> DataFrame:
         round_half_even(share, 3).alias("proportion"),
         round_half_even(share * 100.0, 1).alias("percent"),
     )
+
+
+_CLEAN_COLUMNS = (
+    ("invoice_no", "string"), ("stock_code", "string"), ("description", "string"), ("quantity", "bigint"),
+    ("invoice_date", "timestamp_ntz"), ("unit_price", "double"), ("customer_id", "bigint"), ("country", "string"),
+    ("source_file", "string"), ("sales_amount", "double"),
+)
+
+# Reference SQL (DuckDB) bodies over the CTEs clean_orders, anchors and customers.
+TABLE_PROFILE_BODY = (
+    "SELECT column_name, data_type, non_null, rows, customers FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, '{t}' AS data_type, count({c}) AS non_null FROM clean_orders"
+        for c, t in _CLEAN_COLUMNS
+    )
+    + ") AS p CROSS JOIN (SELECT count(*) AS rows, count(DISTINCT customer_id) AS customers FROM clean_orders) AS t"
+)
+
+MONTHLY_ORDER_VOLUME_BODY = """
+SELECT strftime(m, '%Y-%m') AS year_month, CAST(count(o.invoice_date) AS BIGINT) AS rows
+FROM (SELECT unnest(generate_series(date_trunc('month', min(invoice_date)), date_trunc('month', max(invoice_date)),
+                                     INTERVAL 1 MONTH)) AS m FROM clean_orders) AS cal
+LEFT JOIN clean_orders AS o ON date_trunc('month', o.invoice_date) = cal.m
+GROUP BY m ORDER BY m"""
+
+ORDER_SUMMARY_BODY = f"""
+SELECT 'csv' AS source, count(*) AS rows, count(DISTINCT customer_id) AS customers,
+       min(invoice_date) AS first_date, max(invoice_date) AS last_date,
+       (SELECT CAST(floor(median(rows)) AS BIGINT) FROM ({MONTHLY_ORDER_VOLUME_BODY}) AS mv) AS median_rows_per_month,
+       avg(sales_amount) AS mean_amount, median(sales_amount) AS median_amount
+FROM clean_orders"""
+
+CURRENT_RECENCY_BODY = """
+SELECT customer_id, max(invoice_date) AS last_purchase,
+       date_sub('day', max(invoice_date), any_value(reference_date)) AS recency_now,
+       CAST(date_sub('day', max(invoice_date), any_value(reference_date)) > 90 AS INT) AS churned_now
+FROM clean_orders CROSS JOIN anchors GROUP BY customer_id"""
+
+RECENCY_HISTOGRAM_BODY = f"""
+SELECT CAST(b AS INT) AS bin, lo + (b - 1) * w AS lower, lo + b * w AS upper,
+       CAST(count(r.recency_now) AS BIGINT) AS customers
+FROM (SELECT CAST(min(recency_now) AS DOUBLE) AS lo, CAST(max(recency_now) AS DOUBLE) AS hi,
+             (CAST(max(recency_now) AS DOUBLE) - CAST(min(recency_now) AS DOUBLE)) / 40 AS w
+      FROM ({CURRENT_RECENCY_BODY}) AS cr) AS s
+CROSS JOIN (SELECT unnest(generate_series(1, 40)) AS b) AS bins
+LEFT JOIN ({CURRENT_RECENCY_BODY}) AS r
+  ON CASE WHEN w = 0 THEN b = 1
+          ELSE (lo + (b - 1) * w <= r.recency_now AND r.recency_now < lo + b * w)
+               OR (b = 40 AND r.recency_now = hi) END
+GROUP BY b, lo, w ORDER BY b"""
+
+CHURN_DISTRIBUTION_BODY = f"""
+SELECT status, customers, round_even(customers / total, 3) AS proportion,
+       round_even(100.0 * customers / total, 1) AS percent
+FROM (SELECT s.status, CAST(count(cr.customer_id) AS BIGINT) AS customers,
+             CAST((SELECT count(*) FROM ({CURRENT_RECENCY_BODY}) AS x) AS DOUBLE) AS total
+      FROM (VALUES ('Active', 0), ('Churned', 1)) AS s(status, flag)
+      LEFT JOIN ({CURRENT_RECENCY_BODY}) AS cr ON cr.churned_now = s.flag
+      GROUP BY s.status) AS t"""
+
+RFM_SEGMENT_CHURN_BODY = """
+SELECT s.segment, CAST(count(c.customer_id) AS BIGINT) AS customers,
+       CAST(coalesce(sum(c.churned), 0) AS BIGINT) AS churned
+FROM (VALUES ('Loyal', 0), ('Growth', 1), ('Standard', 2), ('Inactive', 3)) AS s(segment, o)
+LEFT JOIN customers AS c ON c.segment = s.segment
+GROUP BY s.segment, s.o ORDER BY s.o"""
+
+SEGMENT_DISTRIBUTION_BODY = f"""
+SELECT segment, customers,
+       coalesce(round_even(100.0 * customers / nullif((SELECT count(*) FROM customers), 0), 1), 0.0) AS percent
+FROM ({RFM_SEGMENT_CHURN_BODY}) AS sc"""
+
+TABLE_PROFILE_SQL = reference_sql("", TABLE_PROFILE_BODY)
+MONTHLY_ORDER_VOLUME_SQL = reference_sql("", MONTHLY_ORDER_VOLUME_BODY)
+ORDER_SUMMARY_SQL = reference_sql("", ORDER_SUMMARY_BODY)
+CURRENT_RECENCY_SQL = reference_sql("", CURRENT_RECENCY_BODY)
+RECENCY_HISTOGRAM_SQL = reference_sql("", RECENCY_HISTOGRAM_BODY)
+CHURN_DISTRIBUTION_SQL = reference_sql("", CHURN_DISTRIBUTION_BODY)
+RFM_SEGMENT_CHURN_SQL = reference_sql("", RFM_SEGMENT_CHURN_BODY)
+SEGMENT_DISTRIBUTION_SQL = reference_sql("", SEGMENT_DISTRIBUTION_BODY)

@@ -213,3 +213,15 @@ def customers_sql(body: str) -> str:
 
 CUSTOMER_FEATURES_SQL = customers_sql("SELECT * FROM customers")
 FEATURE_MATRIX_SQL = customers_sql("SELECT * FROM features")
+
+
+def reference_sql(ctes: str, body: str) -> str:
+    """Reference SQL: extra CTEs (each starting with a comma) and a body over the customer CTEs."""
+    return customers_sql(ctes + "\nSELECT * FROM (" + body + ") AS q")
+
+
+# Formula score used to check evaluation and banding without a trained model.
+STAND_IN_SCORES_CTE = """,
+scores AS (SELECT customer_id, churned, recency / (recency + 45.0) AS score FROM features),
+seg_scores AS (SELECT customer_id, churned, segment,
+                      CAST(recency AS DOUBLE) / (CAST(recency AS DOUBLE) + 45.0) AS score FROM customers)"""

@@ -148,3 +148,243 @@ def rfm_segment_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators.explore import segment_churn
 
     return segment_churn(customer_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- exploration
+
+def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explore
+
+    return explore.table_profile(transactions(spark, tables_dir))
+
+
+def order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explore
+
+    return explore.order_summary(transactions(spark, tables_dir), source="csv")
+
+
+def approx_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explore
+
+    return explore.order_summary(transactions(spark, tables_dir), source="csv", approximate=True)
+
+
+def monthly_order_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explore
+
+    return explore.monthly_order_volume(transactions(spark, tables_dir))
+
+
+def current_recency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explore
+
+    return explore.current_recency(transactions(spark, tables_dir), SETTINGS)
+
+
+def recency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explore
+
+    return explore.recency_histogram(current_recency(spark, tables_dir))
+
+
+def churn_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explore
+
+    return explore.churn_distribution(current_recency(spark, tables_dir))
+
+
+def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explore
+
+    return explore.segment_distribution(customer_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- metrics on a formula score
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.roc_auc(stand_in_scores(spark, tables_dir))
+
+
+def f1_at_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.f1_at_threshold(stand_in_scores(spark, tables_dir), SETTINGS.threshold)
+
+
+def precision_recall_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.precision_recall_curve(stand_in_scores(spark, tables_dir))
+
+
+def best_f1_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.best_f1_threshold(metrics.precision_recall_curve(stand_in_scores(spark, tables_dir)))
+
+
+def precision_at_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.precision_at_k(stand_in_scores(spark, tables_dir), SETTINGS.top_k)
+
+
+def roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.roc_curve(stand_in_scores(spark, tables_dir))
+
+
+def average_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.average_precision(stand_in_scores(spark, tables_dir))
+
+
+def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    scores = stand_in_scores(spark, tables_dir)
+    best = metrics.best_f1_threshold(metrics.precision_recall_curve(scores)).collect()[0]["best_threshold"]
+    return metrics.confusion_matrix(scores, {"default": SETTINGS.threshold, "best": best})
+
+
+def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.classification_report(confusion_matrix(spark, tables_dir))
+
+
+def auc_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    customers = customer_table(spark, tables_dir)
+    scored = customers.select(
+        "customer_id", "segment", "churned",
+        (F.col("recency").cast("double") / (F.col("recency").cast("double") + 45.0)).alias("score"),
+    )
+    return metrics.roc_auc(scored, groups=["segment"])
+
+
+def reliability_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import metrics
+
+    return metrics.reliability_curve(stand_in_scores(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- splits and weights
+
+def split_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import sampling
+
+    return sampling.stratified_split(model_input(spark, tables_dir), SETTINGS.test_size, SETTINGS.random_state)
+
+
+def stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_customers(spark, tables_dir).select("customer_id", "churned", "split")
+
+
+def stratified_folds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import sampling
+
+    train = stratified_split(spark, tables_dir).filter(F.col("split") == "train")
+    return sampling.stratified_folds(train, SETTINGS.cv_folds, SETTINGS.random_state).select(
+        "customer_id", "churned", "fold"
+    )
+
+
+def class_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import sampling
+
+    return sampling.class_weights(stratified_split(spark, tables_dir))
+
+
+def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import sampling
+
+    return sampling.standardize_features(split_customers(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- bands, stamps and trends (formula score)
+
+def _stand_in_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    return risk.risk_bands(stand_in_scores(spark, tables_dir))
+
+
+def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stand_in_bands(spark, tables_dir).select("customer_id", "risk_score", "pct", "risk_band")
+
+
+def _reference_date(spark: SparkSession, tables_dir: str):
+    row = cleaning.time_anchors(transactions(spark, tables_dir), SETTINGS).collect()[0]
+    return row["reference_date"]
+
+
+def stamp_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    ref = _reference_date(spark, tables_dir)
+    stamped = risk.stamp_scores(
+        _stand_in_bands(spark, tables_dir), F.lit(ref), model_name="stand-in", model_version="v1"
+    )
+    return stamped.select(
+        "customer_id", "risk_score", "risk_band", "scored_at", "reference_date", "model_name", "model_version"
+    )
+
+
+def risk_band_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    return risk.risk_band_summary(_stand_in_bands(spark, tables_dir))
+
+
+def month_end_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    span = risk.customer_span(customer_table(spark, tables_dir))
+    return risk.month_end_calendar(span).select("month_end", "year_month")
+
+
+def customer_month_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    return risk.customer_month_snapshots(transactions(spark, tables_dir), SETTINGS)
+
+
+def attach_risk_band(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    return risk.attach_risk_band(
+        risk.customer_month_snapshots(transactions(spark, tables_dir), SETTINGS), _stand_in_bands(spark, tables_dir)
+    )
+
+
+def churn_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    customers = customer_table(spark, tables_dir)
+    scored = customers.join(_stand_in_bands(spark, tables_dir).select("customer_id", "risk_band"), "customer_id")
+    return risk.churn_over_time(scored, SETTINGS)
+
+
+def churn_over_time_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    return risk.churn_over_time_asof(attach_risk_band(spark, tables_dir))
+
+
+def scored_customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """customer_features joined to the stamped formula-score bands (for reporting sinks)."""
+    customers = customer_table(spark, tables_dir)
+    return customers.join(stamp_scores(spark, tables_dir), "customer_id")
+
+
+def bi_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+
+    return risk.bi_projection(scored_customer_table(spark, tables_dir))
