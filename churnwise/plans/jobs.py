@@ -388,3 +388,72 @@ def bi_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators import risk
 
     return risk.bi_projection(scored_customer_table(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- other order sources
+
+def _source_key(tables_dir: str) -> str:
+    import hashlib
+
+    return hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+
+
+def api_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recorded responses of the orders API, one row per fetch."""
+    return read_table(spark, tables_dir, "api_pages")
+
+
+def unwrap_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.sources import api
+
+    return api.unwrap_api_pages(api_fetches(spark, tables_dir)).select(
+        "page_no", "element_index", "envelope", "order_id"
+    )
+
+
+def normalize_api_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.sources import api
+
+    return api.normalize_api_orders(api.unwrap_api_pages(api_fetches(spark, tables_dir))).select(
+        *api.API_ORDER_COLUMNS
+    )
+
+
+def orders_api_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paged API load with a snapshot, so the API is read once per run folder."""
+    from churnwise.session import scratch_path
+    from churnwise.sources import api
+
+    snapshot = scratch_path(spark, f"orders-api-snapshot-{_source_key(tables_dir)}")
+    return api.ingest_api_orders(api_fetches(spark, tables_dir), snapshot)
+
+
+def orders_api_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed ingest of the fetch files; the final state equals the batch normalisation."""
+    from churnwise.session import scratch_path
+    from churnwise.streaming.api_pages import run_page_ingest
+
+    root = scratch_path(spark, "api-stream")
+    return run_page_ingest(spark, tables_dir, f"{root}/latest", f"{root}/checkpoint", "api_pages*.parquet")
+
+
+def read_orders_xlsx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.sources import workbooks
+
+    return workbooks.read_orders_xlsx(read_table(spark, tables_dir, "workbooks"))
+
+
+def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions of the first source with data: API, then CSV exports, then spreadsheets."""
+    from churnwise.session import scratch_path
+    from churnwise.sources import loading
+
+    snapshot = scratch_path(spark, f"orders-api-snapshot-{_source_key(tables_dir)}")
+    tx, _ = loading.choose_source(
+        [
+            ("api", lambda: loading.api_transactions(api_fetches(spark, tables_dir), snapshot)),
+            ("csv", lambda: loading.clean_orders(order_lines_table(spark, tables_dir))),
+            ("xlsx", lambda: loading.xlsx_transactions(read_table(spark, tables_dir, "workbooks"))),
+        ]
+    )
+    return tx

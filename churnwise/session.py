@@ -52,3 +52,28 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     scratch_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``churnwise`` importable in Python workers (as ``--py-files`` would), once per context.
+
+    Needed by the few steps that run Python on executors (``mapInPandas``).
+    Clusters that install the package on every node can skip it by setting
+    ``spark.churnwise.shipPackage=false``.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED or spark.conf.get("spark.churnwise.shipPackage", "true") == "false":
+        return
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="churnwise-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(out_dir, "churnwise"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="churnwise"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
