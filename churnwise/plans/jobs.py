@@ -457,3 +457,267 @@ def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
         ]
     )
     return tx
+
+
+# ---------------------------------------------------------------- models
+
+def _split_parts(spark: SparkSession, tables_dir: str):
+    split = split_customers(spark, tables_dir)
+    return split.filter(F.col("split") == "train"), split.filter(F.col("split") == "test")
+
+
+def _train_and_score(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    from churnwise.operators import models
+
+    train, test = _split_parts(spark, tables_dir)
+    model = models.fit_candidate(models.candidate(name), train, FEATURE_COLUMNS, SETTINGS.random_state)
+    return models.predict_probability(model, test).select("customer_id", "churned", "probability")
+
+
+def train_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _train_and_score(spark, tables_dir, "LogReg (baseline)")
+
+
+def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _train_and_score(spark, tables_dir, "RandomForest")
+
+
+def train_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _train_and_score(spark, tables_dir, "BoostedTrees")
+
+
+def _fingerprint(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
+    """Key of an input folder: path, size and modification time of the named tables."""
+    import hashlib
+
+    jvm = spark._jvm
+    parts = [tables_dir]
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{tables_dir}/{name}.parquet")
+        fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if fs.exists(path):
+            summary = fs.getContentSummary(path)
+            status = fs.getFileStatus(path)
+            parts.append(f"{name}:{summary.getLength()}:{status.getModificationTime()}")
+    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
+
+
+def materialized(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
+    """A result written once to the shared scratch folder per input version, then read back.
+
+    Used for the cross-validation table, which several jobs need and which costs
+    fifteen model fits; a changed input folder gets a new key.
+    """
+    from churnwise.session import scratch_root
+    from churnwise.sources.api import _exists
+
+    path = f"{scratch_root(spark)}/{name}-{SETTINGS.random_state}-{_fingerprint(spark, tables_dir, ('invoice_lines',))}"
+    if not _exists(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _folded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.plans import pipeline
+
+    return pipeline.split_with_folds(model_input(spark, tables_dir), SETTINGS)
+
+
+def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import models
+
+    def build() -> DataFrame:
+        train = _folded(spark, tables_dir).filter(F.col("split") == "train")
+        return models.cross_validate(train, models.CANDIDATES, FEATURE_COLUMNS, SETTINGS.random_state)
+
+    return materialized(spark, tables_dir, "cross-validation", build).orderBy(
+        F.when(F.col("model") == "LogReg (baseline)", 0).when(F.col("model") == "RandomForest", 1).otherwise(2)
+    )
+
+
+def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import models
+
+    return models.select_best_model(cross_validate(spark, tables_dir))
+
+
+def _winner(spark: SparkSession, tables_dir: str) -> str:
+    return select_best_model(spark, tables_dir).collect()[0]["model"]
+
+
+def _fitted_on_train(spark: SparkSession, tables_dir: str, name: str):
+    from churnwise.operators import models
+
+    train, test = _split_parts(spark, tables_dir)
+    model = models.fit_candidate(models.candidate(name), train, FEATURE_COLUMNS, SETTINGS.random_state)
+    return model, train, test
+
+
+def predict_probability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import models
+
+    model, _, _ = _fitted_on_train(spark, tables_dir, "LogReg (baseline)")
+    return models.predict_probability(model, model_input(spark, tables_dir)).select("customer_id", "probability")
+
+
+def evaluate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.plans import pipeline
+
+    name = _winner(spark, tables_dir)
+    model, _, test = _fitted_on_train(spark, tables_dir, name)
+    return pipeline.evaluate_candidate(model, test, name, SETTINGS)
+
+
+def _calibrated(spark: SparkSession, tables_dir: str, method: str):
+    from churnwise.operators import calibration, models
+
+    train, test = _split_parts(spark, tables_dir)
+    cand = models.candidate(_winner(spark, tables_dir))
+    model, used = calibration.calibrate(cand, train, method, SETTINGS.cv_folds, FEATURE_COLUMNS, SETTINGS.random_state)
+    return model, used, test
+
+
+def isotonic_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.plans import pipeline
+
+    model, _, test = _calibrated(spark, tables_dir, "isotonic")
+    return pipeline.predict_any(model, test).select("customer_id", "churned", "probability")
+
+
+def sigmoid_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.plans import pipeline
+
+    model, _, test = _calibrated(spark, tables_dir, "sigmoid")
+    return pipeline.predict_any(model, test).select("customer_id", "churned", "probability")
+
+
+def calibrate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.plans import pipeline
+
+    model, used, test = _calibrated(spark, tables_dir, "isotonic")
+    return pipeline.predict_any(model, test).select("customer_id", "probability", F.lit(used).alias("method_used"))
+
+
+def permutation_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explain
+
+    model, _, test = _fitted_on_train(spark, tables_dir, _winner(spark, tables_dir))
+    return explain.permutation_importance(model, test, FEATURE_COLUMNS, SETTINGS.perm_repeats, SETTINGS.random_state)
+
+
+def shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tree Shapley importance of the winner when it is a tree ensemble, else of the random forest."""
+    from churnwise.operators import explain
+
+    name = _winner(spark, tables_dir)
+    if name not in ("RandomForest", "BoostedTrees"):
+        name = "RandomForest"
+    model, _, test = _fitted_on_train(spark, tables_dir, name)
+    return explain.shap_importance(model, test, FEATURE_COLUMNS)
+
+
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import explain
+
+    model, _, test = _fitted_on_train(spark, tables_dir, _winner(spark, tables_dir))
+    return explain.feature_importance(model, test, FEATURE_COLUMNS, SETTINGS.perm_repeats, SETTINGS.random_state)
+
+
+def _final(spark: SparkSession, tables_dir: str):
+    from churnwise.plans import pipeline
+
+    return pipeline.fit_final_model(model_input(spark, tables_dir), _winner(spark, tables_dir), settings=SETTINGS)
+
+
+def fit_final_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    final = _final(spark, tables_dir)
+    return spark.createDataFrame(
+        [(final.model_name, final.calibration_used, final.customers_trained)],
+        "model_name string, calibration_used string, customers_trained bigint",
+    )
+
+
+def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.plans import pipeline
+
+    final = _final(spark, tables_dir)
+    return pipeline.score_customers(final.model, model_input(spark, tables_dir)).select(
+        "customer_id", "churned", "risk_score", "risk_band"
+    )
+
+
+def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.plans import pipeline
+    from churnwise.session import scratch_path
+    from churnwise.sinks import model_store
+
+    final = _final(spark, tables_dir)
+    path = f"{scratch_path(spark, 'models')}/{model_store.model_dir_name(final.model_name)}"
+    model_store.save_model(final.model, path)
+    loaded = model_store.load_model(path)
+    matrix = model_input(spark, tables_dir)
+    before = pipeline.predict_any(final.model, matrix).select("customer_id", F.col("probability").alias("score_before"))
+    after = pipeline.predict_any(loaded, matrix).select("customer_id", F.col("probability").alias("score_after"))
+    return before.join(after, "customer_id")
+
+
+def write_model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.session import scratch_path
+    from churnwise.sinks import model_store
+
+    final = _final(spark, tables_dir)
+    path = f"{scratch_path(spark, 'models')}/{model_store.model_dir_name(final.model_name)}"
+    model_store.save_model(final.model, path)
+    meta = model_store.model_metadata(
+        spark, final.model, final.model_name, final.calibration_used, "v1", _reference_date(spark, tables_dir),
+        SETTINGS.random_state, SETTINGS.churn_days,
+    )
+    target = model_store.write_model_metadata(meta, path)
+    return spark.read.schema(model_store.METADATA_SCHEMA).json(target)
+
+
+def write_csv_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
+    from churnwise.session import scratch_path
+    from churnwise.sinks import reports
+
+    scored = scored_customer_table(spark, tables_dir)
+    summary = risk.risk_band_summary(_stand_in_bands(spark, tables_dir))
+    return reports.write_csv_reports(scratch_path(spark, "reports"), scored, summary, churn_over_time(spark, tables_dir))
+
+
+def write_bi_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.session import scratch_path
+    from churnwise.sinks import reports
+
+    return reports.write_bi_tables(scratch_path(spark, "tables"), bi_projection(spark, tables_dir), churn_over_time(spark, tables_dir))
+
+
+def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import validation
+
+    tx = transactions(spark, tables_dir)
+    customers = features.customer_features(tx, SETTINGS)
+    return validation.validate_inputs(tx, customers, features.feature_matrix(customers), _winner(spark, tables_dir))
+
+
+def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.plans import pipeline
+    from churnwise.session import scratch_path
+
+    tx = transactions(spark, tables_dir)
+    customers = features.customer_features(tx, SETTINGS)
+    matrix = features.feature_matrix(customers)
+    return pipeline.export_results(
+        tx, customers, matrix, _winner(spark, tables_dir), scratch_path(spark, "export"), "v1", SETTINGS,
+        cv=cross_validate(spark, tables_dir),
+    )
+
+
+def churn_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole run: source fallback, features, model selection, evaluation, calibration, explanation, export."""
+    from churnwise.plans import pipeline
+    from churnwise.session import scratch_path
+
+    tx = load_orders(spark, tables_dir).drop("source")
+    return pipeline.churn_scoring_run(tx, scratch_path(spark, "run"), "v1", SETTINGS)
