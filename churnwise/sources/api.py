@@ -42,18 +42,25 @@ class ApiPageError(RuntimeError):
 def _parsed_fetch(pages: DataFrame) -> DataFrame:
     body = F.trim(F.col("body"))
     as_list = F.from_json(F.col("body"), "array<string>")
-    as_object = F.from_json(F.col("body"), "struct<data: array<string>, `limit`: bigint>")
+    # A malformed object fills _corrupt_record instead of failing, so truncated bodies are caught
+    # even when the parser could recover part of the data array.
+    as_object = F.from_json(
+        F.col("body"),
+        "struct<data: array<string>, `limit`: bigint, _corrupt_record: string>",
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"},
+    )
     is_list = body.startswith("[")
     is_object = body.startswith("{")
-    elements = F.when(is_list, as_list).when(is_object, as_object["data"])
+    object_ok = as_object.isNotNull() & as_object["_corrupt_record"].isNull()
+    elements = F.when(is_list, as_list).when(is_object & object_ok, as_object["data"])
     envelope = F.when(is_list & as_list.isNotNull(), "list").when(
-        is_object & as_object["data"].isNotNull(), "data"
+        is_object & object_ok & as_object["data"].isNotNull(), "data"
     )
     usable = (F.col("http_status") == 200) & envelope.isNotNull()
     reason = (
         F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
         .when(~(is_list | is_object), "not JSON")
-        .when(is_object & as_object.isNull(), "malformed JSON")
+        .when(is_object & ~object_ok, "malformed JSON")
         .when(is_list & as_list.isNull(), "malformed JSON")
         .when(is_object & as_object["data"].isNull(), "object without a data array")
     )
