@@ -54,26 +54,18 @@ def _part(text: Column, pattern: str, idx: int) -> Column:
 def order_line_time(c: Column | str) -> Column:
     """Export time as TIMESTAMP_NTZ: ``M/d/yyyy H:mm[:ss]`` or ``yyyy-MM-dd HH:mm:ss``.
 
-    Impossible calendar dates (2022-02-30) and any other text give NULL.
+    Impossible calendar dates (2022-02-30) and any other text give NULL.  Each
+    format is checked by one anchored pattern, then split once into its fields.
     """
     t = _col(c)
-    us_secs = F.regexp_extract(t, US_TIME_PATTERN, 7)
-    us = F.try_make_timestamp_ntz(
-        _part(t, US_TIME_PATTERN, 3),
-        _part(t, US_TIME_PATTERN, 1),
-        _part(t, US_TIME_PATTERN, 2),
-        _part(t, US_TIME_PATTERN, 4),
-        _part(t, US_TIME_PATTERN, 5),
-        F.when(us_secs == "", F.lit(0)).otherwise(us_secs.try_cast("int")).cast("decimal(16,6)"),
-    )
-    iso = F.try_make_timestamp_ntz(
-        _part(t, ISO_TIME_PATTERN, 1),
-        _part(t, ISO_TIME_PATTERN, 2),
-        _part(t, ISO_TIME_PATTERN, 3),
-        _part(t, ISO_TIME_PATTERN, 4),
-        _part(t, ISO_TIME_PATTERN, 5),
-        _part(t, ISO_TIME_PATTERN, 6).cast("decimal(16,6)"),
-    )
+    parts = F.split(t, "[/: -]")
+
+    def at(i: int) -> Column:
+        return F.element_at(parts, i).try_cast("int")
+
+    us_secs = F.when(F.size(parts) == 6, at(6)).otherwise(F.lit(0))
+    us = F.try_make_timestamp_ntz(at(3), at(1), at(2), at(4), at(5), us_secs.cast("decimal(16,6)"))
+    iso = F.try_make_timestamp_ntz(at(1), at(2), at(3), at(4), at(5), at(6).cast("decimal(16,6)"))
     return F.when(t.rlike(US_TIME_PATTERN), us).when(t.rlike(ISO_TIME_PATTERN), iso)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnwise.functions.timing import filter_computed
 from churnwise.settings import RetentionSettings
 from churnwise.sources.order_lines import ORDER_LINES_SQL, standardize_columns
 
@@ -38,7 +39,7 @@ def clean_orders(lines: DataFrame, negative: str = "drop") -> DataFrame:
     keep = F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull()
     if negative == "drop":
         keep = keep & (F.col("sales_amount") >= 0)
-    return df.filter(keep)
+    return filter_computed(df, keep)
 
 
 def time_anchors(tx: DataFrame, settings: RetentionSettings = RetentionSettings()) -> DataFrame:

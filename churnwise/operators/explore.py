@@ -139,8 +139,11 @@ def order_summary(tx: DataFrame, source: str = "csv", approximate: bool = False)
 
 def current_recency(tx: DataFrame, settings: RetentionSettings = RetentionSettings()) -> DataFrame:
     """Per customer over all rows: last purchase, whole days to the reference date, idle flag."""
-    ref = tx.agg((F.max("invoice_date") + F.expr("INTERVAL 1 DAY")).alias("_ref"))
-    last = tx.groupBy("customer_id").agg(F.max("invoice_date").alias("last_purchase"))
+    from churnwise.operators.features import purchase_rollup
+
+    rollup = purchase_rollup(tx)
+    ref = rollup.agg((F.max("invoice_date") + F.expr("INTERVAL 1 DAY")).alias("_ref"))
+    last = rollup.groupBy("customer_id").agg(F.max("invoice_date").alias("last_purchase"))
     rec = whole_days(F.col("last_purchase"), F.col("_ref"))
     return last.crossJoin(F.broadcast(ref)).select(
         "customer_id",

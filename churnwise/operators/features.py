@@ -34,28 +34,54 @@ CUSTOMER_TABLE_COLUMNS = (
 )
 
 
+def purchase_rollup(tx: DataFrame) -> DataFrame:
+    """Lines rolled up per (customer, purchase time): line count and amount, checkpointed.
+
+    Lines of one invoice share their time, so this is roughly one row per
+    invoice; map-side partial aggregation collapses a hot account's lines
+    before the exchange.  The rollup is written to the shared checkpoint folder,
+    so the raw lines are scanned and parsed once even though the anchors (the
+    latest time) and the per-customer aggregate both read it.
+    """
+    if "lines" in tx.columns and "amount" in tx.columns:
+        return tx
+    return cut_lineage(
+        tx.groupBy("customer_id", "invoice_date").agg(
+            F.count(F.lit(1)).alias("lines"), F.sum("sales_amount").alias("amount")
+        )
+    )
+
+
 def customer_activity(tx: DataFrame, settings: RetentionSettings = RetentionSettings()) -> DataFrame:
     """All per-customer aggregates in one pass, for customers with at least one history row.
 
-    Output: customer_id, cutoff_date, first/last purchase, lifetime, recent and
-    future counts and sums, and the four quarter counts ``q1``..``q4``.
+    The raw lines are read once: the anchors (latest time) and the
+    per-customer conditional aggregate both come from the checkpointed purchase
+    rollup.  Output: customer_id,
+    cutoff_date, first/last purchase, lifetime, recent and future counts and
+    sums, and the four quarter counts ``q1``..``q4``.
     """
-    t = with_anchors(tx, settings)
-    d, amt = F.col("invoice_date"), F.col("sales_amount")
+    rollup = purchase_rollup(tx)
+    t = with_anchors(rollup, settings)
+    d, n, amt = F.col("invoice_date"), F.col("lines"), F.col("amount")
     hist = d <= F.col("cutoff_date")
     recent = hist & (d >= F.col("lookback_date"))
     future = ~hist
+
+    def count_where(cond):
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
     aggs = [
         F.max("cutoff_date").alias("cutoff_date"),
         F.min(F.when(hist, d)).alias("first_purchase"),
         F.max(F.when(hist, d)).alias("last_purchase"),
-        F.count_if(hist).alias("frequency_lifetime"),
+        count_where(hist).alias("frequency_lifetime"),
         F.coalesce(F.sum(F.when(hist, amt)), F.lit(0.0)).alias("monetary_lifetime"),
-        F.count_if(recent).alias("frequency_recent"),
+        count_where(recent).alias("frequency_recent"),
         F.coalesce(F.sum(F.when(recent, amt)), F.lit(0.0)).alias("monetary_recent"),
-        F.count_if(future).alias("frequency_future"),
+        count_where(future).alias("frequency_future"),
         F.coalesce(F.sum(F.when(future, amt)), F.lit(0.0)).alias("monetary_future"),
-    ] + [F.count_if(hist & (F.quarter(d) == q)).alias(f"q{q}") for q in range(1, 5)]
+    ] + [count_where(hist & (F.quarter(d) == q)).alias(f"q{q}") for q in range(1, 5)]
     return t.groupBy("customer_id").agg(*aggs).filter(F.col("frequency_lifetime") > 0)
 
 

@@ -145,6 +145,9 @@ def transaction_span(tx: DataFrame) -> DataFrame:
 
 def customer_month_snapshots(tx: DataFrame, settings: RetentionSettings = RetentionSettings()) -> DataFrame:
     """For every month end m and customer with a purchase at or before m: latest purchase, recency, idle flag."""
+    from churnwise.operators.features import purchase_rollup
+
+    tx = purchase_rollup(tx)
     span = transaction_span(tx)
     tod, k0, k1 = calendar_span(F.col("first"), F.col("last"))
     bounds = span.select(tod.alias("_tod"), k0.alias("_k0"), k1.alias("_k1"))

@@ -39,8 +39,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    """Read one Parquet table ``<tables_dir>/<name>.parquet``, spread over the cluster when the scan is narrow.
+
+    A large input arrives as many files and splits and is left as scanned.  A
+    table of one or two row groups would otherwise be parsed by one or two
+    tasks, so it is spread round-robin to the default parallelism first; that
+    shuffle only ever moves a table smaller than a few row groups.
+    """
+    df = spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
+    return spread_narrow_scan(df)
+
+
+def spread_narrow_scan(df: DataFrame) -> DataFrame:
+    """Round-robin repartition a frame whose scan has fewer partitions than the default parallelism."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
