@@ -41,21 +41,16 @@ def segment_churn(customers: DataFrame) -> DataFrame:
 def segment_distribution(customers: DataFrame) -> DataFrame:
     """Count and percent (half-even, 1 decimal) per segment, zeros for absent segments."""
     sc = segment_churn(customers)
-    total = F.sum("customers").over(_whole())
-    return sc.select(
+    total = customers.agg(F.count(F.lit(1)).alias("_total"))
+    return sc.crossJoin(F.broadcast(total)).select(
         "segment",
         "customers",
-        F.coalesce(round_half_even(100.0 * F.try_divide(F.col("customers"), total), 1), F.lit(0.0)).alias("percent"),
+        F.coalesce(round_half_even(100.0 * F.try_divide(F.col("customers"), F.col("_total")), 1), F.lit(0.0)).alias(
+            "percent"
+        ),
     )
 
 
-def _whole():
-    from pyspark.sql import Window
-
-    # Only ever applied to frames of a handful of label rows.
-    return Window.partitionBy()
-
-
 def table_profile(tx: DataFrame) -> DataFrame:
     """Per column: type name, non-null count; with total rows and distinct customers."""
     cols = tx.columns

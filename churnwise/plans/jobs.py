@@ -392,10 +392,11 @@ def bi_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- other order sources
 
-def _source_key(tables_dir: str) -> str:
-    import hashlib
+def _api_snapshot_path(spark: SparkSession, tables_dir: str) -> str:
+    """Snapshot location of the normalised API orders, one per version of the recorded pages."""
+    from churnwise.session import scratch_root
 
-    return hashlib.sha1(tables_dir.encode()).hexdigest()[:12]
+    return f"{scratch_root(spark)}/orders-api-snapshot-{_fingerprint(spark, tables_dir, ('api_pages',))}"
 
 
 def api_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,11 +422,9 @@ def normalize_api_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_api_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Paged API load with a snapshot, so the API is read once per run folder."""
-    from churnwise.session import scratch_path
     from churnwise.sources import api
 
-    snapshot = scratch_path(spark, f"orders-api-snapshot-{_source_key(tables_dir)}")
-    return api.ingest_api_orders(api_fetches(spark, tables_dir), snapshot)
+    return api.ingest_api_orders(api_fetches(spark, tables_dir), _api_snapshot_path(spark, tables_dir))
 
 
 def orders_api_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -445,10 +444,9 @@ def read_orders_xlsx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions of the first source with data: API, then CSV exports, then spreadsheets."""
-    from churnwise.session import scratch_path
     from churnwise.sources import loading
 
-    snapshot = scratch_path(spark, f"orders-api-snapshot-{_source_key(tables_dir)}")
+    snapshot = _api_snapshot_path(spark, tables_dir)
     tx, _ = loading.choose_source(
         [
             ("api", lambda: loading.api_transactions(api_fetches(spark, tables_dir), snapshot)),
