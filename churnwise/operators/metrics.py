@@ -45,7 +45,7 @@ def score_curve(
         )
         return cum.crossJoin(F.broadcast(totals))
     totals = base.groupBy(*g).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    # One row per group: small by the contract of ``groups``.
+    # One row per group: small, as ``groups`` must have few values.
     before = Window.orderBy(*[F.col(c).asc() for c in g]).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(
         *g,

@@ -87,7 +87,7 @@ class Candidate:
     params: dict = field(default_factory=dict)
 
 
-# Candidates in selection order, with the reference settings.
+# Candidates in selection order, with their default settings.
 CANDIDATES: tuple[Candidate, ...] = (
     Candidate("LogReg (baseline)", "logistic", {"maxIter": 1000, "C": 1.0}),
     Candidate("RandomForest", "forest", {"numTrees": 300, "minInstancesPerNode": 5, "maxDepth": 30}),

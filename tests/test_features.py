@@ -17,7 +17,7 @@ from tests.conftest import assert_frames_match, duck, to_pandas
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_order_lines_match_reference(spark, which, request):
+def test_order_lines_match_sql(spark, which, request):
     tables = request.getfixturevalue(which)
     got = to_pandas(jobs.read_orders_csv(spark, tables))
     want = duck(tables, ORDER_LINES_SQL)
@@ -25,21 +25,21 @@ def test_order_lines_match_reference(spark, which, request):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_clean_orders_match_reference(spark, which, request):
+def test_clean_orders_match_sql(spark, which, request):
     tables = request.getfixturevalue(which)
     got = to_pandas(jobs.clean_orders(spark, tables))
     assert_frames_match(got, duck(tables, CLEAN_ORDERS_SQL))
     assert (got["sales_amount"] >= 0).all()
 
 
-def test_time_anchors_match_reference(spark, sf001):
+def test_time_anchors_match_sql(spark, sf001):
     got = to_pandas(jobs.time_anchors(spark, sf001))
     want = duck(sf001, with_clean_orders("SELECT * FROM anchors"))
     assert_frames_match(got, want)
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_customer_features_match_reference(spark, which, request):
+def test_customer_features_match_sql(spark, which, request):
     tables = request.getfixturevalue(which)
     got = to_pandas(jobs.customer_features(spark, tables))
     assert_frames_match(got, duck(tables, CUSTOMER_FEATURES_SQL), keys=["customer_id"])
@@ -48,7 +48,7 @@ def test_customer_features_match_reference(spark, which, request):
     assert not got.isna().any().any()
 
 
-def test_feature_matrix_match_reference(spark, sf001):
+def test_feature_matrix_match_sql(spark, sf001):
     got = to_pandas(jobs.feature_matrix(spark, sf001))
     assert_frames_match(got, duck(sf001, FEATURE_MATRIX_SQL), keys=["customer_id"])
 
