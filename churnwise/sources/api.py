@@ -304,3 +304,83 @@ class OrdersApiDataSource(DataSource):
 
     def reader(self, schema):
         return OrdersApiReader(self.options, type(self).fetch)
+
+
+_ISO_SQL = (
+    "'^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]{1,6})?"
+    "(Z|[+-][0-9]{2}:?[0-9]{2})?$'"
+)
+
+
+def _sql_whole(expr: str) -> str:
+    # A JSON scalar rendered as text: whole numbers (optionally 20417.0 or 2.0417e4) as bigint.
+    return (
+        f"CASE WHEN regexp_matches(trim({expr}), '^[+-]?[0-9]+([.]0*)?([eE][+]?[0-9]+)?$') THEN "
+        f"CASE WHEN TRY_CAST(trim({expr}) AS DOUBLE) = floor(TRY_CAST(trim({expr}) AS DOUBLE)) "
+        f"THEN CAST(TRY_CAST(trim({expr}) AS DOUBLE) AS BIGINT) END END"
+    )
+
+
+def _sql_time(expr: str) -> str:
+    t = f"trim({expr})"
+
+    def part(i: int) -> str:
+        return f"regexp_extract({t}, {_ISO_SQL}, {i})"
+
+    zone = part(8)
+    digits = f"regexp_replace({zone}, '[+:-]', '', 'g')"
+    offset = (
+        f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE (CASE WHEN starts_with({zone}, '-') THEN -1 ELSE 1 END) * "
+        f"(CAST(substr({digits}, 1, 2) AS INT) * 60 + CAST(substr({digits}, 3, 2) AS INT)) END"
+    )
+    local = (
+        f"try(make_timestamp(CAST({part(1)} AS BIGINT), CAST({part(2)} AS BIGINT), CAST({part(3)} AS BIGINT), "
+        f"CAST({part(4)} AS BIGINT), CAST({part(5)} AS BIGINT), CAST({part(6)} || {part(7)} AS DOUBLE)))"
+    )
+    return f"CASE WHEN regexp_matches({t}, {_ISO_SQL}) THEN {local} - to_minutes(CAST({offset} AS BIGINT)) END"
+
+
+# Reference SQL (DuckDB) for API order elements and normalised orders over ``api_pages``.
+API_ELEMENTS_SQL = """
+WITH fetches AS (
+  SELECT page_no, fetched_at, body,
+         CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY' THEN 'list'
+              WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+                   AND json_type(body, '$.data') = 'ARRAY' THEN 'data' END AS envelope
+  FROM api_pages),
+latest AS (
+  SELECT page_no, envelope,
+         CASE WHEN envelope = 'list' THEN CAST(body AS JSON) ELSE json_extract(body, '$.data') END AS arr
+  FROM (SELECT *, row_number() OVER (PARTITION BY page_no ORDER BY fetched_at DESC) AS k
+        FROM fetches WHERE envelope IS NOT NULL)
+  WHERE k = 1),
+elements AS (
+  SELECT page_no, envelope, CAST(i AS INT) AS element_index, json_extract(arr, '$[' || i || ']') AS element
+  FROM latest, (SELECT unnest(range(0, 100000)) AS i) AS r
+  WHERE i < json_array_length(arr))
+SELECT page_no, element_index, envelope,
+""" + "       " + _sql_whole("json_extract(element, '$.id')::VARCHAR") + """ AS order_id, element
+FROM elements"""
+
+UNWRAP_API_PAGES_SQL = (
+    "SELECT page_no, element_index, envelope, order_id FROM (" + API_ELEMENTS_SQL + ") AS e"
+)
+
+NORMALIZE_API_ORDERS_SQL = (
+    "SELECT order_id, page_no, customer_id, invoice_date, sales_amount FROM (SELECT order_id, page_no, "
+    + _sql_whole(
+        "coalesce(json_extract_string(element, '$.customer.id'), json_extract_string(element, '$.\"customer.id\"'), "
+        "json_extract_string(element, '$.customer_id'))"
+    )
+    + " AS customer_id, "
+    + _sql_time("coalesce(json_extract_string(element, '$.created_at'), json_extract_string(element, '$.order_date'))")
+    + " AS invoice_date, greatest(coalesce(CASE WHEN regexp_matches(trim(coalesce(json_extract_string(element, '$.total'), "
+    "json_extract_string(element, '$.amount'))), '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN "
+    "TRY_CAST(trim(coalesce(json_extract_string(element, '$.total'), json_extract_string(element, '$.amount'))) AS DOUBLE) END, 0.0), 0.0) "
+    "AS sales_amount FROM (" + API_ELEMENTS_SQL + ") AS e) AS n WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL"
+)
+
+# The source fallback picks the API whenever it yields orders; its transactions are then these rows.
+LOAD_ORDERS_FROM_API_SQL = (
+    "SELECT 'api' AS source, customer_id, invoice_date, sales_amount FROM (" + NORMALIZE_API_ORDERS_SQL + ") AS o"
+)

@@ -15,7 +15,7 @@ import pytest
 from churnwise.sources import api, loading, order_lines, workbooks
 from churnwise.streaming.api_pages import run_page_ingest
 from churnwise.plans import jobs
-from tests.conftest import to_pandas
+from tests.conftest import assert_frames_match, duck, to_pandas
 
 
 def _py_whole(v):
@@ -235,3 +235,16 @@ def test_fallback_picks_the_first_source_with_data(spark, sf001):
         loading.choose_source([("api", lambda: empty), ("csv", lambda: empty)])
     chosen, name = loading.choose_source([("api", lambda: empty), ("csv", lambda: jobs.transactions(spark, sf001))])
     assert name == "csv" and chosen.count() > 0
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_api_jobs_match_reference_sql(spark, which, request):
+    tables = request.getfixturevalue(which)
+    got = to_pandas(jobs.unwrap_api_pages(spark, tables))
+    assert_frames_match(got, duck(tables, api.UNWRAP_API_PAGES_SQL), keys=["page_no", "element_index"])
+    keys = ["page_no", "order_id", "customer_id", "invoice_date", "sales_amount"]
+    want = duck(tables, api.NORMALIZE_API_ORDERS_SQL)
+    assert_frames_match(to_pandas(jobs.normalize_api_orders(spark, tables)), want, keys=keys)
+    assert_frames_match(to_pandas(jobs.orders_api_ingest(spark, tables)), want, keys=keys)
+    loaded = to_pandas(jobs.load_orders(spark, tables))
+    assert_frames_match(loaded, duck(tables, api.LOAD_ORDERS_FROM_API_SQL), keys=["customer_id", "invoice_date", "sales_amount"])
