@@ -38,9 +38,9 @@ def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.feature_matrix(customer_table(spark, tables_dir))
 
 
-def stand_in_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stand_in_scores(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> DataFrame:
     """customer_id, churned and a formula score s = recency / (recency + 45) for checking metrics."""
-    fm = model_input(spark, tables_dir)
+    fm = features.feature_matrix(customers) if customers is not None else model_input(spark, tables_dir)
     return fm.select(
         "customer_id", "churned", (F.col("recency") / (F.col("recency") + 45.0)).alias("score")
     )
@@ -310,10 +310,10 @@ def standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bands, stamps and trends (formula score)
 
-def _stand_in_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stand_in_bands(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> DataFrame:
     from churnwise.operators import risk
 
-    return risk.risk_bands(stand_in_scores(spark, tables_dir))
+    return risk.risk_bands(stand_in_scores(spark, tables_dir, customers))
 
 
 def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -325,12 +325,12 @@ def _reference_date(spark: SparkSession, tables_dir: str):
     return row["reference_date"]
 
 
-def stamp_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stamp_scores(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> DataFrame:
     from churnwise.operators import risk
 
     ref = _reference_date(spark, tables_dir)
     stamped = risk.stamp_scores(
-        _stand_in_bands(spark, tables_dir), F.lit(ref), model_name="stand-in", model_version="v1"
+        _stand_in_bands(spark, tables_dir, customers), F.lit(ref), model_name="stand-in", model_version="v1"
     )
     return stamped.select(
         "customer_id", "risk_score", "risk_band", "scored_at", "reference_date", "model_name", "model_version"
@@ -368,8 +368,8 @@ def churn_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators import risk
 
     customers = customer_table(spark, tables_dir)
-    scored = customers.join(_stand_in_bands(spark, tables_dir).select("customer_id", "risk_band"), "customer_id")
-    return risk.churn_over_time(scored, SETTINGS)
+    bands = _stand_in_bands(spark, tables_dir, customers).select("customer_id", "risk_band")
+    return risk.churn_over_time(customers.join(bands, "customer_id"), SETTINGS)
 
 
 def churn_over_time_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -381,7 +381,7 @@ def churn_over_time_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scored_customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """customer_features joined to the stamped formula-score bands (for reporting sinks)."""
     customers = customer_table(spark, tables_dir)
-    return customers.join(stamp_scores(spark, tables_dir), "customer_id")
+    return customers.join(stamp_scores(spark, tables_dir, customers), "customer_id")
 
 
 def bi_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -679,16 +679,22 @@ def write_csv_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.session import scratch_path
     from churnwise.sinks import reports
 
-    scored = scored_customer_table(spark, tables_dir)
-    summary = risk.risk_band_summary(_stand_in_bands(spark, tables_dir))
-    return reports.write_csv_reports(scratch_path(spark, "reports"), scored, summary, churn_over_time(spark, tables_dir))
+    customers = customer_table(spark, tables_dir)
+    scored = customers.join(stamp_scores(spark, tables_dir, customers), "customer_id")
+    summary = risk.risk_band_summary(scored)
+    trend = risk.churn_over_time(customers.join(scored.select("customer_id", "risk_band"), "customer_id"), SETTINGS)
+    return reports.write_csv_reports(scratch_path(spark, "reports"), scored, summary, trend)
 
 
 def write_bi_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from churnwise.operators import risk
     from churnwise.session import scratch_path
     from churnwise.sinks import reports
 
-    return reports.write_bi_tables(scratch_path(spark, "tables"), bi_projection(spark, tables_dir), churn_over_time(spark, tables_dir))
+    customers = customer_table(spark, tables_dir)
+    scored = customers.join(stamp_scores(spark, tables_dir, customers), "customer_id")
+    trend = risk.churn_over_time(customers.join(scored.select("customer_id", "risk_band"), "customer_id"), SETTINGS)
+    return reports.write_bi_tables(scratch_path(spark, "tables"), risk.bi_projection(scored), trend)
 
 
 def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -248,3 +248,34 @@ def test_api_jobs_match_reference_sql(spark, which, request):
     assert_frames_match(to_pandas(jobs.orders_api_ingest(spark, tables)), want, keys=keys)
     loaded = to_pandas(jobs.load_orders(spark, tables))
     assert_frames_match(loaded, duck(tables, api.LOAD_ORDERS_FROM_API_SQL), keys=["customer_id", "invoice_date", "sales_amount"])
+
+
+def _fake_api(url, token, params):
+    """Made-up paged API for the test: 7 orders served in pages of the requested size."""
+    orders = [{"id": i, "customer_id": 100 + i, "amount": 1.0, "order_date": "2024-01-0%d 10:00:00" % (i + 1)} for i in range(7)]
+    page, limit = params["page"], params["limit"]
+    assert token == "made-up-token"
+    chunk = orders[(page - 1) * limit : page * limit]
+    return 200, json.dumps({"data": chunk, "page": page, "limit": limit})
+
+
+class _FakeOrdersApi(api.OrdersApiDataSource):
+    fetch = staticmethod(_fake_api)
+
+
+def test_paged_api_source_reads_every_page_once(spark):
+    from churnwise.session import ship_package
+
+    ship_package(spark)
+    spark.dataSource.register(_FakeOrdersApi)
+    pages = (
+        spark.read.format("orders_api")
+        .option("url", "http://api.invalid/v1/orders")
+        .option("token", "made-up-token")
+        .option("page_size", "3")
+        .option("partitions", "2")
+        .load()
+    )
+    orders = api.normalize_api_orders(api.unwrap_api_pages(pages)).collect()
+    assert sorted(r["order_id"] for r in orders) == list(range(7))
+    assert "made-up-token" not in repr(api.OrdersApiReader({"token": "made-up-token"}, _fake_api))
