@@ -282,3 +282,45 @@ RECENCY_HISTOGRAM_SQL = reference_sql("", RECENCY_HISTOGRAM_BODY)
 CHURN_DISTRIBUTION_SQL = reference_sql("", CHURN_DISTRIBUTION_BODY)
 RFM_SEGMENT_CHURN_SQL = reference_sql("", RFM_SEGMENT_CHURN_BODY)
 SEGMENT_DISTRIBUTION_SQL = reference_sql("", SEGMENT_DISTRIBUTION_BODY)
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Per first-purchase month and months since: customers buying in that month, cohort size and share.
+
+    Built on the per-purchase rollup: (customer, month) pairs are a partial
+    aggregate, the first month is one row per customer, and the final counts are
+    (cohort x offset) rows.
+    """
+    from churnwise.operators.features import purchase_rollup
+
+    months = purchase_rollup(tx).select("customer_id", F.trunc("invoice_date", "MM").alias("month")).distinct()
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    offsets = months.join(first, "customer_id").select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")
+    )
+    counts = offsets.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.filter(F.col("months_since") == 0).select("cohort", F.col("customers").alias("cohort_size"))
+    return (
+        counts.join(F.broadcast(sizes), "cohort")
+        .select(
+            year_month(F.col("cohort")).alias("cohort_month"),
+            "months_since",
+            F.col("customers").cast("bigint"),
+            F.col("cohort_size").cast("bigint"),
+            (F.col("customers") / F.col("cohort_size")).alias("retention"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
+COHORT_RETENTION_BODY = """
+WITH months AS (SELECT DISTINCT customer_id, date_trunc('month', invoice_date) AS m FROM clean_orders),
+first AS (SELECT customer_id, min(m) AS cohort FROM months GROUP BY customer_id),
+counts AS (
+  SELECT f.cohort, CAST(date_diff('month', f.cohort, mo.m) AS INT) AS months_since, count(*) AS customers
+  FROM months mo JOIN first f USING (customer_id) GROUP BY 1, 2)
+SELECT strftime(c.cohort, '%Y-%m') AS cohort_month, c.months_since, CAST(c.customers AS BIGINT) AS customers,
+       CAST(s.customers AS BIGINT) AS cohort_size, c.customers / s.customers AS retention
+FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_since = 0"""
+
+COHORT_RETENTION_SQL = reference_sql("", COHORT_RETENTION_BODY)

@@ -725,3 +725,10 @@ def churn_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     tx = load_orders(spark, tables_dir).drop("source")
     return pipeline.churn_scoring_run(tx, scratch_path(spark, "run"), "v1", SETTINGS)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-purchase month's customers who buy again N months later."""
+    from churnwise.operators import explore
+
+    return explore.cohort_retention(transactions(spark, tables_dir))

@@ -37,6 +37,7 @@ CASES = {
     "attach_risk_band": (risk.ATTACH_RISK_BAND_SQL, ["month_end", "customer_id"]),
     "churn_over_time": (risk.CHURN_OVER_TIME_SQL, ["ReferenceDate", "RiskBand"]),
     "churn_over_time_asof": (risk.CHURN_OVER_TIME_ASOF_SQL, ["ReferenceDate", "RiskBand"]),
+    "cohort_retention": (explore.COHORT_RETENTION_SQL, ["cohort_month", "months_since"]),
     "missing_value_report": (None, ["feature"]),
 }
 
