@@ -228,9 +228,13 @@ def cross_validate(
     candidates: Sequence[Candidate] = CANDIDATES,
     features: Sequence[str] = FEATURE_COLUMNS,
     seed: int = 42,
-    parallelism: int = 5,
+    parallelism: int = 16,
 ) -> DataFrame:
-    """Per candidate: mean and population deviation of the fold AUCs (3 dp), and the fold count."""
+    """Per candidate: mean and population deviation of the fold AUCs (3 dp), and the fold count.
+
+    Fold fits are independent; up to ``parallelism`` run at once, so the slowest
+    candidate's folds start immediately instead of after the faster ones.
+    """
     spark = train_with_folds.sparkSession
     data = train_with_folds.persist()
     folds = sorted(r["fold"] for r in data.select("fold").distinct().collect())
@@ -242,7 +246,8 @@ def cross_validate(
         auc = metrics.roc_auc(held, score="probability").collect()[0]["auc"]
         return cand.name, fold, float(auc)
 
-    tasks = [(c, f) for c in candidates for f in folds]
+    # Slowest candidates first, so their folds are never queued behind quicker ones.
+    tasks = [(c, f) for c in reversed(list(candidates)) for f in folds]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         results = list(pool.map(one, tasks))
     data.unpersist()

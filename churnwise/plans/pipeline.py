@@ -135,7 +135,7 @@ def churn_scoring_run(
     settings: RetentionSettings = RetentionSettings(),
     calibration_method: str = "isotonic",
     use_calibrated: bool = False,
-    cv_parallelism: int = 5,
+    cv_parallelism: int = 16,
 ) -> DataFrame:
     """The whole run over one source's transactions; returns the scored customer table."""
     customers = features.customer_features(transactions, settings)
