@@ -111,8 +111,11 @@ def unwrap_api_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _first_present(*paths: str) -> Column:
-    return F.coalesce(*[F.get_json_object(F.col("element"), p) for p in paths])
+# Every field an order element may carry, read as JSON text in one parse per element.
+ORDER_FIELDS_SCHEMA = (
+    "id string, customer string, `customer.id` string, customer_id string, total string, amount string, "
+    "created_at string, order_date string"
+)
 
 
 def normalize_api_orders(elements: DataFrame) -> DataFrame:
@@ -121,10 +124,15 @@ def normalize_api_orders(elements: DataFrame) -> DataFrame:
     Customer: nested customer.id, else the literal key "customer.id", else
     customer_id.  Time: created_at, else order_date.  Amount: total, else amount;
     missing, unreadable or negative give 0.  Rows without customer or time are dropped.
+    Each element is parsed once into text fields; only the small nested customer
+    object is parsed again for its id.
     """
-    customer = json_whole_number(_first_present("$.customer.id", "$['customer.id']", "$.customer_id"))
-    when = utc_wall_time(_first_present("$.created_at", "$.order_date"))
-    raw_amount = json_number(_first_present("$.total", "$.amount"))
+    o = F.from_json(F.col("element"), ORDER_FIELDS_SCHEMA)
+    customer = json_whole_number(
+        F.coalesce(F.get_json_object(o["customer"], "$.id"), o.getField("customer.id"), o["customer_id"])
+    )
+    when = utc_wall_time(F.coalesce(o["created_at"], o["order_date"]))
+    raw_amount = json_number(F.coalesce(o["total"], o["amount"]))
     amount = F.greatest(F.coalesce(raw_amount, F.lit(0.0)), F.lit(0.0))
     return (
         elements.select(
