@@ -136,17 +136,22 @@ def churn_scoring_run(
     calibration_method: str = "isotonic",
     use_calibrated: bool = False,
     cv_parallelism: int = 16,
+    candidates: tuple = models.CANDIDATES,
 ) -> DataFrame:
-    """The whole run over one source's transactions; returns the scored customer table."""
+    """The whole run over one source's transactions; returns the scored customer table.
+
+    ``candidates`` are compared in order by cross-validated AUC (default: logistic
+    regression, random forest, boosted trees).
+    """
     customers = features.customer_features(transactions, settings)
     matrix = cut_lineage(features.feature_matrix(customers, settings.features))
     folded = split_with_folds(matrix, settings)
     train = folded.filter(F.col("split") == "train")
     test = folded.filter(F.col("split") == "test")
-    cv = models.cross_validate(train, models.CANDIDATES, settings.features, settings.random_state, cv_parallelism)
+    cv = models.cross_validate(train, candidates, settings.features, settings.random_state, cv_parallelism)
     cv = cut_lineage(cv)
-    winner = models.select_best_model(cv).collect()[0]["model"]
-    cand = models.candidate(winner)
+    winner = models.select_best_model(cv, candidates).collect()[0]["model"]
+    cand = next(c for c in candidates if c.name == winner)
     fitted = models.fit_candidate(cand, train.drop("fold", "split"), settings.features, settings.random_state)
     uncal = evaluate_candidate(fitted, test, winner, settings)
     calibrated, used = calibration.calibrate(
