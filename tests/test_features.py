@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.operators import cleaning, features
-from churnwise.operators.cleaning import CLEAN_ORDERS_SQL, TIME_ANCHORS_SQL, with_clean_orders
+from churnwise.operators.cleaning import CLEAN_ORDERS_SQL, with_clean_orders
 from churnwise.operators.features import CUSTOMER_FEATURES_SQL, FEATURE_MATRIX_SQL
 from churnwise.operators.rfm import exact_quantile_edges, quintile_bin
 from churnwise.plans import jobs
