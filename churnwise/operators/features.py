@@ -143,6 +143,35 @@ def customer_features(
     ])
 
 
+def join_feature_blocks(base: DataFrame, *blocks: DataFrame) -> DataFrame:
+    """Left-join per-customer blocks onto ``base`` by customer_id, failing on a duplicate key.
+
+    ``customer_features`` computes every block in one aggregate and needs no
+    join; this is for blocks computed separately (for example from another source).
+    """
+    out = base
+    assert_one_row_per_customer(base, "base block")
+    for i, block in enumerate(blocks):
+        assert_one_row_per_customer(block, f"block {i + 1}")
+        out = out.join(block, "customer_id", "left")
+    return out
+
+
+def attach_future_activity(customers: DataFrame, future: DataFrame) -> DataFrame:
+    """Left-join future counts and sums; customers without future rows get 0 and 0.0."""
+    joined = customers.join(future.select("customer_id", "frequency_future", "monetary_future"), "customer_id", "left")
+    return joined.na.fill({"frequency_future": 0, "monetary_future": 0.0})
+
+
+def attach_rfm(customers: DataFrame, rfm_table: DataFrame, suffix: str = "_rfm") -> DataFrame:
+    """Left-join RFM columns; names already present on ``customers`` get ``suffix``."""
+    renamed = rfm_table.select(
+        "customer_id",
+        *[F.col(c).alias(c + suffix if c in customers.columns else c) for c in rfm_table.columns if c != "customer_id"],
+    )
+    return customers.join(renamed, "customer_id", "left")
+
+
 def is_leakage(name: str) -> bool:
     low = name.lower()
     return name in LEAKAGE_NAMES or any(term in low for term in LEAKAGE_TERMS)

@@ -111,3 +111,20 @@ def test_quintile_examples(spark):
     tied = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 1, 1, 1, 9])], "id long, v double")
     edges = exact_quantile_edges(tied, ["v"])["v"]
     assert [r["b"] for r in tied.select(quintile_bin(F.col("v"), edges).alias("b")).collect()] == [3] * 5
+
+
+def test_separately_joined_blocks_equal_the_fused_table(spark, sf0001):
+    tx = jobs.transactions(spark, sf0001)
+    act = features.derive_customer_columns(features.customer_activity(tx))
+    lifetime = act.select("customer_id", "first_purchase", "last_purchase", "frequency_lifetime", "monetary_lifetime")
+    recent = act.select("customer_id", "frequency_recent", "monetary_recent").filter("frequency_recent > 0")
+    future = act.select("customer_id", "frequency_future", "monetary_future").filter("frequency_future > 0")
+    joined = features.attach_future_activity(features.join_feature_blocks(lifetime, recent), future)
+    joined = joined.na.fill({"frequency_recent": 0, "monetary_recent": 0.0})
+    fused = act.select(*joined.columns)
+    assert joined.exceptAll(fused).count() == 0 and fused.exceptAll(joined).count() == 0
+    with pytest.raises(ValueError):
+        features.join_feature_blocks(lifetime, recent.unionByName(recent))
+    rfm_cols = jobs.customer_features(spark, sf0001).select("customer_id", "recency", "segment")
+    attached = features.attach_rfm(lifetime.withColumn("recency", F.lit(0)), rfm_cols)
+    assert {"recency", "recency_rfm", "segment"} <= set(attached.columns)
