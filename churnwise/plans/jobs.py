@@ -506,13 +506,12 @@ def materialized(spark: SparkSession, tables_dir: str, name: str, build) -> Data
     Used for the cross-validation table, which several jobs need and which costs
     fifteen model fits; a changed input folder gets a new key.
     """
-    from churnwise.session import scratch_root
-    from churnwise.sources.api import _exists
+    from churnwise.session import path_exists, scratch_root, write_once
 
     path = f"{scratch_root(spark)}/{name}-{SETTINGS.random_state}-{_fingerprint(spark, tables_dir, ('invoice_lines',))}"
-    if not _exists(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return write_once(build(), path)
 
 
 def _folded(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,3 +92,32 @@ def ship_package(spark: SparkSession) -> None:
     )
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def write_once(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to ``path`` unless a copy is already there; return what is at ``path``.
+
+    The frame is written to a fresh sibling folder and published with one
+    rename, so concurrent runs never overwrite each other's output and readers
+    never see a half-written copy.  Nothing existing is deleted.
+    """
+    spark = df.sparkSession
+    if not path_exists(spark, path):
+        staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(staging)
+        fs, target = _fs(spark, path)
+        _, source = _fs(spark, staging)
+        if not fs.rename(source, target):
+            fs.delete(source, True)
+    return spark.read.parquet(path)

@@ -194,23 +194,17 @@ def ingest_api_orders(
 
     Later runs read the snapshot instead of calling the API again.
     """
+    from churnwise.session import path_exists, write_once
+
     spark = pages.sparkSession
-    if _exists(spark, snapshot_path):
+    if path_exists(spark, snapshot_path):
         return spark.read.parquet(snapshot_path)
     rejected = unusable_fetches(pages).count()
     if rejected:
         log.warning("%d unusable API fetches were not followed by a usable one", rejected)
     in_range = paged_range(pages, page_size, max_pages, on_error)
     orders = normalize_api_orders(unwrap_api_pages(in_range)).select(*API_ORDER_COLUMNS)
-    orders.write.mode("overwrite").parquet(snapshot_path)
-    return spark.read.parquet(snapshot_path)
-
-
-def _exists(spark, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return write_once(orders, snapshot_path)
 
 
 # ---------------------------------------------------------------- live API reader
