@@ -731,3 +731,16 @@ def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators import explore
 
     return explore.cohort_retention(transactions(spark, tables_dir))
+
+
+def calibration_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test-set metrics of the winner before and after isotonic calibration, side by side."""
+    from churnwise.plans import pipeline
+
+    name = _winner(spark, tables_dir)
+    model, _, test = _fitted_on_train(spark, tables_dir, name)
+    calibrated, used, _ = _calibrated(spark, tables_dir, "isotonic")
+    return pipeline.calibration_comparison(
+        pipeline.evaluate_candidate(model, test, name, SETTINGS),
+        pipeline.evaluate_candidate(calibrated, test, f"{name} + Calibrated ({used})", SETTINGS),
+    )
