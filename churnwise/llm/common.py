@@ -47,6 +47,34 @@ def map_rows(df: DataFrame, make: Callable[[dict[str, list]], dict], schema: str
     return df.mapInArrow(run, schema)
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and all other columns as one, so that their names clash with nothing."""
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", (F.struct(*others) if others else F.lit(None).cast("int")).alias("rest"))
+
+
+def unpack(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """The ``columns`` that ``pack`` was given."""
+    return packed.select(*[F.col(c) if c in ("doc_id", "text") else F.col("rest").getField(c).alias(c) for c in columns])
+
+
+def add_columns(df: DataFrame, make: Callable[[list[str | None]], dict], added: str) -> DataFrame:
+    """``df`` with the columns ``added`` that ``make`` derives from ``text``, a slice of rows at a time."""
+    ship_package(df.sparkSession)
+    new = StructType.fromDDL(added)
+    schema = to_arrow_schema(StructType(df.schema.fields + new.fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                out = make(part.column("text").to_pylist())
+                arrays = [pa.array(out[n], schema.field(n).type) for n in new.names]
+                yield pa.RecordBatch.from_arrays(part.columns + arrays, names=schema.names)
+
+    return df.mapInArrow(run, StructType(df.schema.fields + new.fields))
+
+
 def word_codes(words: list[bytes]) -> np.ndarray:
     """A 64-bit code per word, the same in every process."""
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False) if words else np.empty(0, np.uint64)

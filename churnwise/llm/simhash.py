@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.common import connected_components, map_rows, read, staged
+from churnwise.llm.common import connected_components, map_rows, pack, read, staged, unpack
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -41,11 +41,11 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``fp`` (signed long) of every row of ``docs`` (``doc_id``, ``text``)."""
+    """``doc_id``, ``text_hash`` and ``fp`` (signed long) of every row of ``docs`` (``doc_id``, ``text``)."""
     return map_rows(
-        docs.select(F.col("doc_id").cast("long"), "text"),
-        lambda rows: {"doc_id": rows["doc_id"], "fp": [fingerprint(t, shingle_words) for t in rows["text"]]},
-        "doc_id long, fp long",
+        docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text"),
+        lambda rows: rows | {"fp": [fingerprint(t, shingle_words) for t in rows["text"]]},
+        "doc_id long, text_hash long, fp long",
     )
 
 
@@ -123,20 +123,31 @@ def _links_by_points(members: DataFrame, keys: list[int], max_bits: int) -> Data
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, large_bucket: int = LARGE_BUCKET
 ) -> DataFrame:
-    """``doc_id``, ``fp`` and ``component_id`` (smallest reachable ``doc_id``) of every row.
+    """Each row's ``doc_id, text_hash, fp, component_id`` (smallest reachable ``doc_id``) and ``first``.
 
-    Words are separated by ASCII white space, compared with A-Z in lower case.  A
-    null or empty text has fingerprint 0 and links like any other.  Rows that repeat
-    a ``doc_id`` each get their own text's result; null ids never name a component
-    unless it has no other.  Columns other than ``doc_id`` and ``text`` are ignored.
+    ``first`` marks the one document of a component that has its id; documents with equal
+    ids are told apart by the hash of their text, and null ids come last.  Words are
+    separated by ASCII white space, compared with A-Z in lower case.  A null or empty text
+    has fingerprint 0 and links like any other.  Columns other than ``doc_id`` and
+    ``text`` are ignored.
     """
     prints = staged(fingerprints(docs, shingle_words), "fingerprints")
-    points = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "fingerprint-points")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    points = staged(prints.groupBy("fp").agg(F.min(order).alias("lowest")), "fingerprint-points")
     roots = connected_components(near_links(points, max_bits, large_bucket)).withColumnRenamed("node", "fp")
-    rooted = points.join(roots, "fp", "left").select("fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = staged(rooted.join(lowest, "root").select("fp", "component_id"), "fingerprint-groups")
-    return prints.join(groups, "fp").select("doc_id", "fp", "component_id")
+    rooted = points.join(roots, "fp", "left").select("fp", "lowest", F.coalesce("root", "fp").alias("root"))
+    lowest = rooted.groupBy("root").agg(F.min("lowest").alias("lowest"))
+    groups = staged(rooted.drop("lowest").join(lowest, "root").select("fp", "lowest"), "fingerprint-groups")
+    return prints.join(groups, "fp").select(
+        "doc_id", "text_hash", "fp", F.col("lowest.doc_id").alias("component_id"), (order == F.col("lowest")).alias("first")
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with the first document of each near-duplicate component only; rows repeated as a whole count once."""
+    first = near_duplicate_groups(docs, shingle_words, max_bits).where("first").select(F.coalesce("doc_id", F.lit(-1)).alias("id"), "text_hash").distinct()
+    packed = pack(docs).withColumns({"id": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), "text_hash": F.xxhash64("text")})
+    return unpack(packed.join(staged(first, "first-documents"), ["id", "text_hash"]).dropDuplicates(["id", "text_hash"]), docs.columns)
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
