@@ -16,18 +16,21 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.common import map_rows, read, sequence_codes, staged, word_codes
+from churnwise.llm.common import map_rows, pack, read, sequence_codes, staged, unpack, word_codes
+from churnwise.session import ship_package
 
 WINDOW_WORDS = 20
 PERIOD = 13
 COVER = (0, 1, 3, 9)
 ANCHOR_WORDS = WINDOW_WORDS - PERIOD + 1
-#: Odd multipliers of the two window hashes.
+#: Odd multipliers of the two window hashes, of 64 and 32 bits.
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Documents whose common passages are combined before the shuffle.
 COMBINED_ROWS = 2000
@@ -45,7 +48,7 @@ def _flat(parts: list[np.ndarray], kind: type) -> np.ndarray:
 
 
 def _anchors(rows: dict[str, list]) -> dict:
-    """Anchors of a slice of documents: ``code``, where it is, and whether it is already known to be repeated."""
+    """Anchors of a slice of documents: ``code`` and where it is; if it is already known to be repeated, ``~place``."""
     codes, row, place = [], [], []
     for key, text, copy in zip(rows["row"], rows["text"], rows["copy"]):
         words = np.empty(0, np.uint64) if copy else _codes(text)
@@ -60,16 +63,17 @@ def _anchors(rows: dict[str, list]) -> dict:
     again = np.flatnonzero(count[group] > 1)
     # One occurrence stands for the slice; the repeated ones only need to reach their own document.
     spread = row[again].view(np.uint64) + place[again].astype(np.uint64) * np.uint64(FACTORS[1])
+    both = np.concatenate([first, again])
+    by = np.argsort(both, kind="stable")  # neighbours share their document, which packs well
     return {
-        "code": np.concatenate([codes[first], spread]).view(np.int64),
-        "row": np.concatenate([row[first], row[again]]),
-        "place": np.concatenate([place[first], place[again]]),
-        "known": np.repeat([False, True], [len(first), len(again)]),
+        "row": row[both][by],
+        "place": np.concatenate([place[first], ~place[again]])[by],
+        "code": np.concatenate([codes[first], spread]).view(np.int64)[by],
     }
 
 
 def _windows(rows: dict[str, list]) -> dict:
-    """Whole windows that hold a repeated anchor, and whether an earlier equal one is already known."""
+    """Whole windows that hold a repeated anchor; if an earlier equal one is already known, with ``~place``."""
     parts = []
     for key, order, text, places in zip(rows["row"], rows["doc_id"], rows["text"], rows["places"]):
         if not places:
@@ -79,15 +83,16 @@ def _windows(rows: dict[str, list]) -> dict:
         starts = (np.array(places)[:, None] - np.arange(PERIOD)).ravel()
         held[starts[(starts >= 0) & (starts <= len(words) - WINDOW_WORDS)]] = True
         at = np.flatnonzero(held)
-        both = [sequence_codes(words, WINDOW_WORDS, f)[at].view(np.int64) for f in FACTORS]
-        parts.append(np.stack([*both, np.full(len(at), LAST if order is None else order), np.full(len(at), key), at]))
+        a, b = (sequence_codes(words, WINDOW_WORDS, f)[at].view(np.int64) for f in FACTORS)
+        parts.append(np.stack([a, b >> 32, np.full(len(at), LAST if order is None else order), np.full(len(at), key), at]))
     a, b, order, row, place = np.concatenate(parts, axis=1) if parts else np.empty((5, 0), np.int64)
     by = np.lexsort((place, row, order, b, a))
     a, b, order, row, place = a[by], b[by], order[by], row[by], place[by]
     new = np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])][: len(a)]
     first = np.flatnonzero(new)[np.cumsum(new) - 1] if len(a) else by
     known = (order != order[first]) | (row != row[first]) | (place != place[first])
-    return {"a": np.where(known, row, a), "b": np.where(known, place, b), "position": order, "row": row, "place": place, "known": known}
+    out = {"position": order, "row": row, "place": np.where(known, ~place, place), "a": np.where(known, row, a), "b": np.where(known, place, b).astype(np.int32)}
+    return {name: column[np.argsort(by)] for name, column in out.items()}
 
 
 def find_repeats(docs: DataFrame) -> DataFrame:
@@ -113,17 +118,18 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     copies = staged(copies, "copies")
     # The three joins below read the same shuffled texts; hashing the small side spares sorting them.
     marked = base.join(copies.hint("shuffle_hash"), "row", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
-    anchors = map_rows(marked, _anchors, "code long, row long, place int, known boolean", COMBINED_ROWS)
-    shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("code"))).where("known or n > 1")
-    places = shared.groupBy("row").agg(F.collect_set("place").alias("places"))
+    anchors = map_rows(marked, _anchors, "row long, place int, code long", COMBINED_ROWS)
+    place = F.when(F.col("place") < 0, F.bitwise_not("place")).otherwise(F.col("place"))
+    shared = anchors.withColumn("n", F.count("*").over(Window.partitionBy("code"))).where("place < 0 or n > 1")
+    places = shared.groupBy("row").agg(F.collect_set(place).alias("places"))
     windows = map_rows(
         base.join(places.hint("shuffle_hash"), "row", "left"),
         _windows,
-        "a long, b long, position long, row long, place int, known boolean",
+        "position long, row long, place int, a long, b int",
         COMBINED_ROWS,
     )
     order = F.rank().over(Window.partitionBy("a", "b").orderBy("position", "row", "place"))
-    starts = windows.withColumn("order", order).where("known or order > 1").groupBy("row").agg(F.collect_set("place").alias("starts"))
+    starts = windows.withColumn("order", order).where("place < 0 or order > 1").groupBy("row").agg(F.collect_set(place).alias("starts"))
     found = copies.join(starts, "row", "full")
     out = base.join(found.hint("shuffle_hash"), "row", "left").withColumn("copy", F.coalesce("copy", F.lit(False)))
     return out.select("doc_id", "text", *[F.col(f"others.`{c}`").alias(c) for c in others], "copy", "starts")
@@ -171,19 +177,17 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     A null text stays null.  A text of which nothing remains becomes empty.
     """
-    import pyarrow as pa
+    ship_package(docs.sparkSession)
+    found = find_repeats(pack(docs))
 
-    found = find_repeats(docs)
-
-    def cut(batches):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = {n: batch.column(n).to_pylist() for n in ("text", "copy", "starts")}
-            at = batch.schema.get_field_index("text")
-            new = pa.array([_cut(*x) for x in zip(*cols.values())], batch.schema.field(at).type)
-            yield batch.set_column(at, batch.schema.field(at), new).select(docs.columns)
+            rows = zip(*(batch.column(n).to_pylist() for n in ("text", "copy", "starts")))
+            text = batch.schema.get_field_index("text")
+            field = batch.schema.field(text)
+            yield batch.set_column(text, field, pa.array([_cut(*r) for r in rows], field.type)).select(["doc_id", "text", "rest"])
 
-    columns = docs.columns
-    return found.mapInArrow(cut, found.select(*columns).schema)
+    return unpack(found.mapInArrow(cut, found.select("doc_id", "text", "rest").schema), docs.columns)
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
