@@ -36,10 +36,13 @@ ESCAPE_BITS = 20
 FRAME_IDS = 1 << 20
 FILE_BYTES = 256 << 20
 END_ID = 2
+#: Bits of each id that isn't escaped.
+WIDTHS = np.repeat(np.arange(ESCAPE_BITS + 1), [1, *(1 << b for b in range(ESCAPE_BITS))]).astype(np.uint8)
 #: Pieces of text whose ids a task remembers.
-REMEMBERED = 200_000
-#: A space before a letter or digit always starts a new piece for the tokenizer.
-BOUNDARY = re.compile(r" (?=\w)")
+REMEMBERED = 1_000_000
+#: A run of letters and digits with the space before it, or what lies between such runs; the tokenizer never
+#: joins characters across their ends.  Letters after an apostrophe belong to it.
+PIECE = re.compile(r" ?[^\W_]+|(?:[^\w ]|_| (?![^\W_]))+(?:(?<=')[^\W_]+)?")
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -47,16 +50,20 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
     escaped = np.flatnonzero(ids >> ESCAPE_BITS)
     blocks = -(-len(ids) // BLOCK)
     table = np.zeros((blocks, BLOCK + max(COUNTS)), np.int64)
-    flat = np.zeros(blocks * BLOCK, np.int64)
+    flat = np.full(blocks * BLOCK, ids[-1] if len(ids) else 0)  # the last id fills the last block
     flat[: len(ids)] = ids
-    flat[escaped] = 0
+    flat[flat >> ESCAPE_BITS > 0] = 0
     table[:, :BLOCK] = flat.reshape(-1, BLOCK)
-    width = sum((table >= 1 << b).astype(np.uint8) for b in range(ESCAPE_BITS))
+    table[:, BLOCK:] = table[:, BLOCK - 1 : BLOCK]
+    width = WIDTHS[table]
     widest, fits = np.zeros((blocks, BLOCK), np.uint8), np.zeros((blocks, BLOCK), np.uint8)
     for n in range(1, max(COUNTS) + 1):
         np.maximum(widest, width[:, n - 1 : n - 1 + BLOCK], out=widest)
         if n in COUNTS:
-            fits[widest <= 60 // n] = COUNTS.index(n)
+            fit = widest <= 60 // n
+            if not fit.any():
+                break
+            fits[fit] = COUNTS.index(n)
     at, rows, steps = np.zeros(blocks, np.int64), np.arange(blocks), []
     while len(rows):  # one word of every unfinished block at a time
         selector = fits[rows, at]
@@ -64,13 +71,15 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarra
         at = at + np.array(COUNTS)[selector]
         rows, at = rows[at < BLOCK], at[at < BLOCK]
     row, start, selector = np.concatenate(steps, axis=1) if steps else np.zeros((3, 0), np.int64)
-    order = np.lexsort((start, row))
+    order = np.argsort(row * BLOCK + start)
     row, start, selector = row[order], start[order], selector[order]
     words = selector.astype(np.uint64) << np.uint64(60)
+    data, first = table.ravel().view(np.uint64), row * table.shape[1] + start
     for s, n in enumerate(COUNTS):
         own = np.flatnonzero(selector == s)
+        at = first[own]
         for i in range(n if len(own) else 0):
-            words[own] |= table[row[own], start[own] + i].astype(np.uint64) << np.uint64(i * (60 // n))
+            words[own] |= data[at + i] << np.uint64(i * (60 // n))
     return words, np.searchsorted(row, np.arange(blocks)), escaped, ids[escaped]
 
 
@@ -109,7 +118,7 @@ def from_frame(data: bytes) -> tuple[list[int | None], np.ndarray, np.ndarray]:
 
 
 class Encoder:
-    """Token ids of texts as little-endian 32-bit numbers; pieces between words are encoded once and remembered."""
+    """Token ids of texts as little-endian 32-bit numbers; each piece is encoded once and remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -119,23 +128,26 @@ class Encoder:
         self.sizes = np.array([len(self.tokenizer.id_to_token(i)) for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known = {}
-        split = [BOUNDARY.split(t or "") for t in texts]
-        new = list(set().union(*(p[1:] for p in split)).difference(self.known))
-        for start in range(0, len(new), 20_000):
-            part = new[start : start + 20_000]
-            joined = [" " + " ".join(part[i : i + 200]) for i in range(0, len(part), 200)]
+        split = [PIECE.findall(t or "") for t in texts]
+        new = list(set().union(*split).difference(self.known))
+        # Words, each with its space, can be encoded in one go; other pieces could join their neighbours.
+        words, others = [p for p in new if p[0] == " " and p[1:].isalnum()], [p for p in new if p[0] != " " or not p[1:].isalnum()]
+        for start in range(0, len(others), 1000):
+            part = others[start : start + 1000]
+            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
+            self.known.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(part, found))
+        for start in range(0, len(words), 20_000):
+            part = words[start : start + 20_000]
+            joined = ["".join(part[i : i + 200]) for i in range(0, len(part), 200)]
             ids = np.array([i for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False) for i in e.ids], "<u4")
-            ends = np.cumsum([len(p.encode()) + 1 for p in part])
+            ends = np.cumsum([len(p.encode()) for p in part])
             cuts = np.r_[0, np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1] * 4
             data = ids.tobytes()
             self.known.update((p, data[a:b]) for p, a, b in zip(part, cuts[:-1].tolist(), cuts[1:].tolist()))
-        return [b"".join([self._ids(p[0]), *map(self.known.__getitem__, p[1:])]) for p in split]
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
 
 
 _ENCODERS: dict[str, Encoder] = {}
