@@ -183,7 +183,7 @@ def probability_column(scored: DataFrame) -> Column:
     cols = scored.columns
     if "probability" in cols:
         p = vector_to_array(F.col("probability"))
-        raw = F.when(F.size(p) > 1, p[1]).otherwise(p[0])
+        raw = F.when(F.size(p) > 1, p[1]).otherwise(F.lit(0.0))  # trained on class 0 only
     elif "rawPrediction" in cols:
         m = vector_to_array(F.col("rawPrediction"))
         raw = F.when(F.size(m) > 1, m[1]).otherwise(m[0])

@@ -146,8 +146,10 @@ def normalize_api_orders(elements: DataFrame) -> DataFrame:
     )
 
 
-def paged_range(pages: DataFrame, page_size: int | None = None, max_pages: int = 10000, on_error: str = "raise") -> DataFrame:
-    """The fetches that paging 1, 2, ... would read: up to the first empty or short page, at most ``max_pages``.
+def paged_range(pages: DataFrame, page_size: int | None = None, max_pages: int | None = None, on_error: str = "raise") -> DataFrame:
+    """The fetches that paging 1, 2, ... would read: up to the first empty or short page.
+
+    There is no limit unless ``max_pages`` sets one; a limit that would cut orders off is an ``ApiPageError`` too.
 
     A page with no usable fetch ends paging with ``ApiPageError`` unless
     ``on_error='stop'``, which ends the data quietly before that page.  The full
@@ -171,7 +173,11 @@ def paged_range(pages: DataFrame, page_size: int | None = None, max_pages: int =
     full = facts["lim"] or page_size or 5000
     short = per_page.filter((F.col("ok") == 1) & (F.col("n") < full)).agg(F.min("page_no").alias("p")).collect()[0]["p"]
     top = int(facts["top"] or 0)
-    last = min(top if short is None else int(short), max_pages)
+    last = top if short is None else int(short)
+    if max_pages is not None and last > max_pages:
+        if on_error == "raise":
+            raise ApiPageError(f"there are pages after the limit of {max_pages}")
+        last = max_pages
     first_failed = facts["first_failed"]
     if first_failed is None and facts["usable_pages"] < top:
         first_failed = -1
@@ -187,24 +193,25 @@ def ingest_api_orders(
     pages: DataFrame,
     snapshot_path: str,
     page_size: int | None = None,
-    max_pages: int = 10000,
+    max_pages: int | None = None,
     on_error: str = "raise",
 ) -> DataFrame:
     """Normalised API orders, written once to ``snapshot_path`` and read from there afterwards.
 
     Later runs read the snapshot instead of calling the API again.
     """
-    from churnwise.session import path_exists, write_once
+    from churnwise.session import cut_lineage, path_exists, write_once
 
     spark = pages.sparkSession
     if path_exists(spark, snapshot_path):
         return spark.read.parquet(snapshot_path)
+    pages = cut_lineage(pages)  # a live API is read once; checks and parsing use this copy
     rejected = unusable_fetches(pages).count()
     if rejected:
         log.warning("%d unusable API fetches were not followed by a usable one", rejected)
     in_range = paged_range(pages, page_size, max_pages, on_error)
     orders = normalize_api_orders(unwrap_api_pages(in_range)).select(*API_ORDER_COLUMNS)
-    return write_once(orders, snapshot_path)
+    return orders if orders.isEmpty() else write_once(orders, snapshot_path)  # an empty load is tried again next time
 
 
 # ---------------------------------------------------------------- live API reader
@@ -230,7 +237,7 @@ class OrdersApiReader(DataSourceReader):
         self.url = options.get("url", "")
         self._token = options.get("token", "")
         self.page_size = int(options.get("page_size", "5000"))
-        self.max_pages = int(options.get("max_pages", "10000"))
+        self.max_pages = int(options.get("max_pages", "0"))  # 0: no limit
         self.n_partitions = int(options.get("partitions", "4"))
         self.retries = int(options.get("retries", "3"))
         self.date_from = options.get("from")
@@ -245,7 +252,7 @@ class OrdersApiReader(DataSourceReader):
 
     def read(self, partition: _Stride) -> Iterator[tuple]:
         page = partition.index + 1
-        while page <= self.max_pages:
+        while not self.max_pages or page <= self.max_pages:
             params = {"page": page, "limit": self.page_size}
             if self.date_from:
                 params["from"] = self.date_from
@@ -266,6 +273,8 @@ class OrdersApiReader(DataSourceReader):
             rows = payload.get("data") if isinstance(payload, dict) else payload
             if not isinstance(rows, list) or len(rows) < self.page_size:
                 return
+            if page == self.max_pages:
+                raise ApiPageError(f"page {page}, the last one allowed, is full: there may be more orders")
             page += partition.stride
 
 
@@ -290,7 +299,7 @@ def http_fetch(url: str, token: str, params: dict) -> tuple[int, str]:
 class OrdersApiDataSource(DataSource):
     """``spark.read.format("orders_api")``: fetches of the paged orders API as (page_no, fetched_at, http_status, body).
 
-    Options: url, token, page_size (5000), max_pages (10000), partitions (4),
+    Options: url, token, page_size (5000), max_pages (no limit), partitions (4),
     retries (3), from, to.  The token is used only in request headers.
     Subclasses may override ``fetch`` to use another transport.
     """
