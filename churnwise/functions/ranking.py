@@ -68,8 +68,9 @@ def running_totals(
     Value columns must be integral or floating; the result columns are bigint for
     integral inputs and double otherwise.
     """
-    ordered = _sorted_with_ids(df, order_cols).drop("_mid")
-    part = ordered.groupBy(F.spark_partition_id().alias("_pid")).agg(
+    # The sorted rows carry their partition's number, so a later coalesce or union can't mix up the offsets.
+    ordered = _sorted_with_ids(df, order_cols).withColumn("_pid", F.shiftright("_mid", 33)).drop("_mid")
+    part = ordered.groupBy("_pid").agg(
         *[F.sum(c).alias(c) for c in value_cols]
     )
     # Bounded by the number of partitions, not by the data.
@@ -80,7 +81,7 @@ def running_totals(
         offsets[pid] = list(acc)
         acc = [a + t for a, t in zip(acc, totals[pid])]
 
-    fields = list(ordered.schema.fields)
+    fields = [f for f in ordered.schema.fields if f.name != "_pid"]
     out_fields = []
     for c in value_cols:
         dtype = ordered.schema[c].dataType
@@ -91,19 +92,20 @@ def running_totals(
     kinds = [f.dataType for f in out_fields]
 
     def _cumulate(batches):
-        from pyspark import TaskContext
-
-        base = list(offsets.get(TaskContext.get().partitionId(), [0] * len(names)))
-        for pdf in batches:
-            for i, c in enumerate(names):
-                vals = pdf[c].fillna(0)
-                if isinstance(kinds[i], T.LongType):
-                    cum = vals.astype("int64").cumsum() + int(base[i])
-                else:
-                    cum = vals.astype("float64").cumsum() + float(base[i])
-                pdf[prefix + c] = cum
-                if len(cum):
+        current, base = None, []
+        for batch in batches:
+            for pid, rows in batch.groupby("_pid", sort=False):
+                if pid != current:
+                    current, base = pid, list(offsets[pid])
+                pdf = rows.drop(columns="_pid")
+                for i, c in enumerate(names):
+                    vals = pdf[c].fillna(0)
+                    if isinstance(kinds[i], T.LongType):
+                        cum = vals.astype("int64").cumsum() + int(base[i])
+                    else:
+                        cum = vals.astype("float64").cumsum() + float(base[i])
+                    pdf[prefix + c] = cum
                     base[i] = cum.iloc[-1]
-            yield pdf
+                yield pdf
 
     return ordered.mapInPandas(_cumulate, schema)

@@ -159,7 +159,7 @@ def fit_candidate(cand: Candidate, train: DataFrame, features: Sequence[str] = F
     weighted = with_training_weights(train, cand.kind)
     n = weighted.count()
     # Iterative learners run several jobs per iteration: size partitions to the rows, not to the cluster.
-    parts = training_partitions(weighted.sparkSession, n)
+    parts = training_partitions(n)
     data = weighted.repartition(parts).persist()
     try:
         return build_pipeline(cand, features, n, seed).fit(data)
@@ -167,10 +167,9 @@ def fit_candidate(cand: Candidate, train: DataFrame, features: Sequence[str] = F
         data.unpersist()
 
 
-def training_partitions(spark, n_rows: int, rows_per_partition: int = 50000) -> int:
-    """Partitions for a training set: one per ``rows_per_partition`` rows, at most the default parallelism."""
-    cap = max(1, spark.sparkContext.defaultParallelism)
-    return max(1, min(cap, -(-n_rows // rows_per_partition)))
+def training_partitions(n_rows: int, rows_per_partition: int = 50000) -> int:
+    """Partitions for a training set: one per ``rows_per_partition`` rows."""
+    return max(1, -(-n_rows // rows_per_partition))
 
 
 def classifier_of(model) -> object:

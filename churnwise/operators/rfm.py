@@ -1,9 +1,9 @@
 """RFM quintile scores and segments.
 
 Quintile edges are order statistics of the customer values.  The exact edges
-come from ``global_position`` over the three value columns stacked into one
-long frame, so only the 12 bracketing values per column reach the driver; no
-aggregate buffers every distinct value in one task.  Scoring is then a plain
+come from running counts over the distinct values of the three columns, stacked
+into one long frame, so only the 12 bracketing values per column reach the driver;
+no task buffers every distinct value or all rows of a common one.  Scoring is then a plain
 projection with the six edges as literals: no join, no extra shuffle.
 """
 
@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.functions.ranking import global_position
+from churnwise.functions.ranking import running_totals
 
 QUINTILES: tuple[float, ...] = tuple(i / 5 for i in range(6))
 RFM_COLUMNS = (("recency_rfm", "R_score", True), ("frequency", "F_score", False), ("monetary", "M_score", False))
@@ -36,27 +36,20 @@ def exact_quantile_edges(
             )
         ).alias("x")
     ).select("x.k", "x.v").filter(F.col("v").isNotNull())
-    counts = {r["k"]: r["n"] for r in stacked.groupBy("k").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wanted: dict[int, set[int]] = {}
-    for k, n in counts.items():
-        idx = set()
-        for q in probs:
-            p = (n - 1) * q
-            idx.update({math.floor(p), math.ceil(p)})
-        wanted[k] = idx
+    # Ties are counted before anything is sorted, so a value shared by most customers is one row.
+    distinct = stacked.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(distinct, ["k", "v"], ["n"])
+    counts = {r["k"]: r["n"] for r in ranked.groupBy("k").agg(F.sum("n").alias("n")).collect()}
     starts, acc = {}, 0
     for k in sorted(counts):
         starts[k] = acc
         acc += counts[k]
-    ranked = global_position(stacked, ["k", "v"], "pos")
-    within = F.col("pos") - 1 - F.element_at(
-        F.create_map(*[x for k in sorted(starts) for x in (F.lit(k), F.lit(starts[k]))]), F.col("k")
-    )
-    picks_filter = F.lit(False)
-    for k, idx in wanted.items():
-        picks_filter = picks_filter | ((F.col("k") == k) & within.isin(sorted(idx)))
-    picked = ranked.filter(picks_filter).select("k", within.alias("i"), "v").collect()
-    values = {(r["k"], r["i"]): r["v"] for r in picked}
+    ranks = {starts[k] + i for k, n in counts.items() for q in probs for i in (math.floor((n - 1) * q), math.ceil((n - 1) * q))}
+    before, wanted = F.col("cum_n") - F.col("n"), F.lit(False)
+    for rank in sorted(ranks):
+        wanted |= (before <= rank) & (F.col("cum_n") > rank)
+    picked = ranked.filter(wanted).select(before.alias("low"), F.col("cum_n").alias("high"), "v").collect()
+    values = {rank: r["v"] for r in picked for rank in ranks if r["low"] <= rank < r["high"]}
     edges: dict[str, list[float]] = {}
     for k, c in enumerate(cols):
         n = counts.get(k, 0)
@@ -67,7 +60,7 @@ def exact_quantile_edges(
         for q in probs:
             p = (n - 1) * q
             lo, hi = math.floor(p), math.ceil(p)
-            v_lo, v_hi = values[(k, lo)], values[(k, hi)]
+            v_lo, v_hi = values[starts[k] + lo], values[starts[k] + hi]
             out.append(v_lo + (p - lo) * (v_hi - v_lo))
         edges[c] = out
     return edges

@@ -9,15 +9,18 @@ of their own beyond choosing inputs and output columns.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.operators import cleaning, features, rfm
-from churnwise.session import read_table
+from churnwise.session import cut_lineage, read_table, scratch_path
 from churnwise.settings import FEATURE_COLUMNS, RetentionSettings
 from churnwise.sources import order_lines
 
 SETTINGS = RetentionSettings()
+log = logging.getLogger(__name__)
 
 
 # ---------------------------------------------------------------- inputs
@@ -30,12 +33,23 @@ def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_orders(order_lines_table(spark, tables_dir))
 
 
+def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transactions per customer and time, stored, for jobs that need them more than once."""
+    return features.purchase_rollup(transactions(spark, tables_dir))
+
+
 def customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features.customer_features(transactions(spark, tables_dir), SETTINGS)
 
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.feature_matrix(customer_table(spark, tables_dir))
+    """The feature matrix; it needs no RFM scores, so no quintile edges are computed."""
+    return features.feature_matrix(unscored_customers(transactions(spark, tables_dir)))
+
+
+def unscored_customers(tx: DataFrame) -> DataFrame:
+    """Customer columns without RFM scores, stored."""
+    return cut_lineage(features.derive_customer_columns(features.customer_activity(tx, SETTINGS), SETTINGS))
 
 
 def stand_in_scores(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> DataFrame:
@@ -116,12 +130,12 @@ def past_churn_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quintile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    values = _customer_columns(spark, tables_dir, ["recency_rfm", "frequency", "monetary"])
+    values = cut_lineage(_customer_columns(spark, tables_dir, ["recency_rfm", "frequency", "monetary"]))
     return rfm.quintile_scores(values).select("customer_id", "R_score", "F_score", "M_score")
 
 
 def approx_quintile_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    values = _customer_columns(spark, tables_dir, ["recency_rfm", "frequency", "monetary"])
+    values = cut_lineage(_customer_columns(spark, tables_dir, ["recency_rfm", "frequency", "monetary"]))
     return rfm.quintile_scores(values, approximate=True).select("customer_id", "R_score", "F_score", "M_score")
 
 
@@ -325,10 +339,15 @@ def _reference_date(spark: SparkSession, tables_dir: str):
     return row["reference_date"]
 
 
-def stamp_scores(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None) -> DataFrame:
+def stamp_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tx = purchases(spark, tables_dir)
+    return _stamped(spark, tables_dir, tx, unscored_customers(tx))
+
+
+def _stamped(spark: SparkSession, tables_dir: str, tx: DataFrame, customers: DataFrame) -> DataFrame:
     from churnwise.operators import risk
 
-    ref = _reference_date(spark, tables_dir)
+    ref = cleaning.time_anchors(tx, SETTINGS).collect()[0]["reference_date"]
     stamped = risk.stamp_scores(
         _stand_in_bands(spark, tables_dir, customers), F.lit(ref), model_name="stand-in", model_version="v1"
     )
@@ -359,9 +378,9 @@ def customer_month_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_risk_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators import risk
 
-    return risk.attach_risk_band(
-        risk.customer_month_snapshots(transactions(spark, tables_dir), SETTINGS), _stand_in_bands(spark, tables_dir)
-    )
+    tx = purchases(spark, tables_dir)
+    bands = _stand_in_bands(spark, tables_dir, unscored_customers(tx))
+    return risk.attach_risk_band(risk.customer_month_snapshots(tx, SETTINGS), bands)
 
 
 def churn_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -380,8 +399,9 @@ def churn_over_time_asof(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scored_customer_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """customer_features joined to the stamped formula-score bands (for reporting sinks)."""
-    customers = customer_table(spark, tables_dir)
-    return customers.join(stamp_scores(spark, tables_dir, customers), "customer_id")
+    tx = purchases(spark, tables_dir)
+    customers = features.customer_features(tx, SETTINGS)
+    return cut_lineage(customers.join(_stamped(spark, tables_dir, tx, customers), "customer_id"))
 
 
 def bi_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -407,7 +427,11 @@ def api_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unwrap_api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.sources import api
 
-    return api.unwrap_api_pages(api_fetches(spark, tables_dir)).select(
+    fetches = api_fetches(spark, tables_dir)
+    report = scratch_path(spark, "unusable-fetches")
+    api.unusable_fetches(fetches).write.parquet(report)
+    log.info("pages that never loaded are listed in %s", report)
+    return api.unwrap_api_pages(fetches).select(
         "page_no", "element_index", "envelope", "order_id"
     )
 
@@ -429,7 +453,6 @@ def orders_api_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orders_api_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed ingest of the fetch files; the final state equals the batch normalisation."""
-    from churnwise.session import scratch_path
     from churnwise.streaming.api_pages import run_page_ingest
 
     root = scratch_path(spark, "api-stream")
@@ -439,22 +462,27 @@ def orders_api_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_orders_xlsx(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.sources import workbooks
 
-    return workbooks.read_orders_xlsx(read_table(spark, tables_dir, "workbooks"))
+    report = scratch_path(spark, "unreadable-workbooks")
+    log.info("workbooks that can't be opened are listed in %s", report)
+    return workbooks.read_orders_xlsx(read_table(spark, tables_dir, "workbooks"), report)
 
 
 def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions of the first source with data: API, then CSV exports, then spreadsheets."""
+    return _first_source(spark, tables_dir)[0]
+
+
+def _first_source(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     from churnwise.sources import loading
 
     snapshot = _api_snapshot_path(spark, tables_dir)
-    tx, _ = loading.choose_source(
+    return loading.choose_source(
         [
             ("api", lambda: loading.api_transactions(api_fetches(spark, tables_dir), snapshot)),
             ("csv", lambda: loading.clean_orders(order_lines_table(spark, tables_dir))),
             ("xlsx", lambda: loading.xlsx_transactions(read_table(spark, tables_dir, "workbooks"))),
         ]
     )
-    return tx
 
 
 # ---------------------------------------------------------------- models
@@ -501,14 +529,19 @@ def _fingerprint(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -
 
 
 def materialized(spark: SparkSession, tables_dir: str, name: str, build) -> DataFrame:
-    """A result written once to the shared scratch folder per input version, then read back.
+    """A result written once to the shared scratch folder per input and settings, then read back.
 
     Used for the cross-validation table, which several jobs need and which costs
-    fifteen model fits; a changed input folder gets a new key.
+    fifteen model fits; changed input, settings, candidates or package version get a new key.
     """
+    import hashlib
+
+    import churnwise
+    from churnwise.operators import models
     from churnwise.session import path_exists, scratch_root, write_once
 
-    path = f"{scratch_root(spark)}/{name}-{SETTINGS.random_state}-{_fingerprint(spark, tables_dir, ('invoice_lines',))}"
+    chosen = hashlib.sha1(repr((SETTINGS, models.CANDIDATES, churnwise.__version__)).encode()).hexdigest()[:16]
+    path = f"{scratch_root(spark)}/{name}-{chosen}-{_fingerprint(spark, tables_dir, ('invoice_lines',))}"
     if path_exists(spark, path):
         return spark.read.parquet(path)
     return write_once(build(), path)
@@ -645,7 +678,6 @@ def score_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.plans import pipeline
-    from churnwise.session import scratch_path
     from churnwise.sinks import model_store
 
     final = _final(spark, tables_dir)
@@ -659,7 +691,6 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from churnwise.session import scratch_path
     from churnwise.sinks import model_store
 
     final = _final(spark, tables_dir)
@@ -675,38 +706,34 @@ def write_model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_csv_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators import risk
-    from churnwise.session import scratch_path
     from churnwise.sinks import reports
 
-    customers = customer_table(spark, tables_dir)
-    scored = customers.join(stamp_scores(spark, tables_dir, customers), "customer_id")
+    scored = scored_customer_table(spark, tables_dir)
     summary = risk.risk_band_summary(scored)
-    trend = risk.churn_over_time(customers.join(scored.select("customer_id", "risk_band"), "customer_id"), SETTINGS)
+    trend = risk.churn_over_time(scored, SETTINGS)
     return reports.write_csv_reports(scratch_path(spark, "reports"), scored, summary, trend)
 
 
 def write_bi_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators import risk
-    from churnwise.session import scratch_path
     from churnwise.sinks import reports
 
-    customers = customer_table(spark, tables_dir)
-    scored = customers.join(stamp_scores(spark, tables_dir, customers), "customer_id")
-    trend = risk.churn_over_time(customers.join(scored.select("customer_id", "risk_band"), "customer_id"), SETTINGS)
+    scored = scored_customer_table(spark, tables_dir)
+    trend = risk.churn_over_time(scored, SETTINGS)
     return reports.write_bi_tables(scratch_path(spark, "tables"), risk.bi_projection(scored), trend)
 
 
-def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validate_inputs(spark: SparkSession, tables_dir: str, model_name: str = "LogReg (baseline)") -> DataFrame:
+    """Check the inputs of a run that is to train ``model_name``."""
     from churnwise.operators import validation
 
     tx = transactions(spark, tables_dir)
     customers = features.customer_features(tx, SETTINGS)
-    return validation.validate_inputs(tx, customers, features.feature_matrix(customers), _winner(spark, tables_dir))
+    return validation.validate_inputs(tx, customers, features.feature_matrix(customers), model_name)
 
 
 def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.plans import pipeline
-    from churnwise.session import scratch_path
 
     tx = transactions(spark, tables_dir)
     customers = features.customer_features(tx, SETTINGS)
@@ -720,10 +747,9 @@ def export_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_scoring_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole run: source fallback, features, model selection, evaluation, calibration, explanation, export."""
     from churnwise.plans import pipeline
-    from churnwise.session import scratch_path
 
-    tx = load_orders(spark, tables_dir).drop("source")
-    return pipeline.churn_scoring_run(tx, scratch_path(spark, "run"), "v1", SETTINGS)
+    tx, source = _first_source(spark, tables_dir)
+    return pipeline.churn_scoring_run(tx.drop("source"), scratch_path(spark, "run"), "v1", SETTINGS, source=source)
 
 
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:

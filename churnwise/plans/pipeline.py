@@ -137,14 +137,22 @@ def churn_scoring_run(
     use_calibrated: bool = False,
     cv_parallelism: int = 16,
     candidates: tuple = models.CANDIDATES,
+    source: str | None = None,
 ) -> DataFrame:
     """The whole run over one source's transactions; returns the scored customer table.
 
     ``candidates`` are compared in order by cross-validated AUC (default: logistic
-    regression, random forest, boosted trees).
+    regression, random forest, boosted trees).  Inputs are checked before any training.
+    ``source`` names where the orders came from; each run adds it to ``order_sources``.
     """
     customers = features.customer_features(transactions, settings)
     matrix = cut_lineage(features.feature_matrix(customers, settings.features))
+    validation.validate_inputs(transactions, customers, matrix, features=settings.features)
+    if source:
+        run = transactions.sparkSession.range(1).select(
+            F.current_timestamp().alias("started_at"), F.lit(source).alias("source"), F.lit(model_version).alias("model_version")
+        )
+        run.write.mode("append").parquet(f"{out_root}/order_sources")
     folded = split_with_folds(matrix, settings)
     train = folded.filter(F.col("split") == "train")
     test = folded.filter(F.col("split") == "test")

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from churnwise.functions.ranking import running_totals
 from churnwise.operators import cleaning, features
 from churnwise.operators.cleaning import CLEAN_ORDERS_SQL, with_clean_orders
 from churnwise.operators.features import CUSTOMER_FEATURES_SQL, FEATURE_MATRIX_SQL
@@ -128,3 +130,27 @@ def test_separately_joined_blocks_equal_the_fused_table(spark, sf0001):
     rfm_cols = jobs.customer_features(spark, sf0001).select("customer_id", "recency", "segment")
     attached = features.attach_rfm(lifetime.withColumn("recency", F.lit(0)), rfm_cols)
     assert {"recency", "recency_rfm", "segment"} <= set(attached.columns)
+
+
+def test_running_totals_stay_right_after_coalesce_and_union(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(0, 1000, 1, 8).select("id", F.lit(2).cast("long").alias("n"))
+        totals = running_totals(rows, ["id"], ["n"])
+        want = [(i, 2, 2 * i + 2) for i in range(1000)]
+        assert totals.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, totals.collect())) == want
+        assert sorted(map(tuple, totals.coalesce(1).collect())) == want
+        assert sorted(map(tuple, totals.union(totals).collect())) == sorted(want * 2)
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_quantile_edges_with_mostly_equal_values(spark):
+    values = [3.0] * 600 + [float(i) for i in range(400)]
+    frame = spark.createDataFrame([(v, -v if i % 7 else None) for i, v in enumerate(values)], "a double, b double")
+    edges = exact_quantile_edges(frame, ["a", "b"])
+    quintiles = np.arange(6) / 5
+    assert np.allclose(edges["a"], np.quantile(values, quintiles))
+    assert np.allclose(edges["b"], np.quantile([-v for i, v in enumerate(values) if i % 7], quintiles))

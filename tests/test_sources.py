@@ -279,3 +279,17 @@ def test_paged_api_source_reads_every_page_once(spark):
     orders = api.normalize_api_orders(api.unwrap_api_pages(pages)).collect()
     assert sorted(r["order_id"] for r in orders) == list(range(7))
     assert "made-up-token" not in repr(api.OrdersApiReader({"token": "made-up-token"}, _fake_api))
+
+
+def test_damaged_workbook_is_listed_and_stops_nothing(spark, sf0001, tmp_path):
+    """The last file is damaged for the test: its directory is intact, its compressed data is not."""
+    good = spark.read.parquet(f"{sf0001}/workbooks.parquet").orderBy("path").first()
+    content = bytearray(good["content"])
+    with zipfile.ZipFile(io.BytesIO(bytes(content))) as book:
+        for entry in book.infolist():
+            content[entry.header_offset + 80 : entry.header_offset + 120] = b"\xff" * 40
+    files = spark.createDataFrame([("good.xlsx", good["content"]), ("damaged.xlsx", content)], "path string, content binary")
+    report = str(tmp_path / "unreadable")
+    lines = workbooks.read_orders_xlsx(files, report)
+    assert {r["path"] for r in lines.select("path").distinct().collect()} == {"good.xlsx"}
+    assert [r["path"] for r in spark.read.parquet(report).collect()] == ["damaged.xlsx"]
