@@ -154,16 +154,21 @@ def test_segmentations_are_distinct_and_decode(spark, docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     known = subwords.Lattices(path)
     start = known.first_nodes(["the cat"])[0]
-    search, rng, weight, first = subwords.Search(known), np.random.default_rng(1), 0.0, collections.Counter()
-    for _ in range(3000):
-        drawn = search.top(start, 3, rng)
+    search, weight, first = subwords.Search(known), 0.0, collections.Counter()
+    keys = subwords.scatter(np.arange(3000, dtype=np.uint64))
+    together = search.top([start] * 3000, keys, 3)
+    for drawn in together:
         assert len({tuple(e) for e, _, _ in drawn}) == 3
         first[tuple(drawn[0][0])] += 1
         weight += sum(np.exp(p) / i for _, p, i in drawn)
     assert abs(weight / 3000 - 1) < 0.02  # inclusion scores make sums unbiased
     edges, n = first.most_common(1)[0]
     assert abs(n / 3000 - np.exp(search.log_p[list(edges)].sum())) < 0.05
-    assert len(search.top(start, 1000, rng)) < 1000
+    every = search.top([start], keys[:1], 1000)[0]
+    assert len({tuple(e) for e, _, _ in every}) == len(every) < 1000
+    assert sum(np.exp(p) for _, p, _ in every) == pytest.approx(1)
+    alone = search.top([start], keys[7:8], 3)[0]  # neighbours don't change a text's segmentations
+    assert [tuple(e) for e, _, _ in alone] == [tuple(e) for e, _, _ in together[7]]
     found = subwords.sample_segmentations(docs, path).collect()
     assert all(r.round_trip for r in found)
 
