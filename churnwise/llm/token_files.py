@@ -40,9 +40,10 @@ END_ID = 2
 WIDTHS = np.repeat(np.arange(ESCAPE_BITS + 1), [1, *(1 << b for b in range(ESCAPE_BITS))]).astype(np.uint8)
 #: Pieces of text whose ids a task remembers.
 REMEMBERED = 1_000_000
-#: A run of letters and digits with the space before it, or what lies between such runs; the tokenizer never
-#: joins characters across their ends.  Letters after an apostrophe belong to it.
-PIECE = re.compile(r" ?[^\W_]+|(?:[^\w ]|_| (?![^\W_]))+(?:(?<=')[^\W_]+)?")
+#: A run of other characters with all white space before it, or white space that ends a text.  The tokenizer splits
+#: white space by what follows it, and always splits before white space, so pieces get the same ids alone as in their
+#: text.  Python alone takes the separators 1C to 1F for white space.
+PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -133,8 +134,10 @@ class Encoder:
             self.known = {}
         split = [PIECE.findall(t or "") for t in texts]
         new = list(set().union(*split).difference(self.known))
-        # Words, each with its space, can be encoded in one go; other pieces could join their neighbours.
-        words, others = [p for p in new if p[0] == " " and p[1:].isalnum()], [p for p in new if p[0] != " " or not p[1:].isalnum()]
+        # Pieces from white space to something else can be encoded in one go; others could join their neighbours.
+        words, others = [], []
+        for p in new:
+            (words if p[0] in " \n" and not p[-1].isspace() else others).append(p)
         for start in range(0, len(others), 1000):
             part = others[start : start + 1000]
             found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)

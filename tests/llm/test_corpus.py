@@ -142,6 +142,7 @@ def test_token_files_equal_plain_encoding(spark, docs, rows, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder = token_files.Encoder(path)
     odd = ["don't can''t  x 's a_b, (w) \n\n  y\t z", "  lead", "trail  ", "", "'s", "a' b'c 'd' ''e", "<|endoftext|>"] + [t or "" for _, t, *_ in rows]
+    odd += ["one.\n\nTwo", "a\n\n1", "a\xa0\xa0b", "x\r\n\r\n'll \u3000\u3000y", "!\x1c\x1fz\n\n"]  # white space right before letters and digits
     plain = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(odd)] == plain
     folder = str(tmp_path / "tokens")
