@@ -3,7 +3,8 @@
 Two variable-order Markov models over the characters of a URL are counted on all URLs
 that the rules accept and reject.  A character's probability mixes its counts after
 the last 5, 4, ... 0 characters; long contexts weigh more the more often they were
-seen.  A URL without a rule is judged by the difference of its two log-likelihoods per
+seen.  It depends on these six characters alone, so it is worked out once for each
+distinct run of six, in a table that grows with the URLs, and joined to them.  A URL without a rule is judged by the difference of its two log-likelihoods per
 character, against a threshold calibrated on a fifth of the URLs with rules, which the
 models didn't see.
 """
@@ -12,11 +13,10 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.llm.common import map_rows, read
+from churnwise.llm.common import read, staged
 
 #: Verdict by host and start of path; a rule also holds for subdomains, and the longest one wins.
 RULES = {
@@ -27,12 +27,14 @@ RULES = {
     "com/de/": "block",
 }
 ORDERS = 6
-#: Counters per order; contexts are hashed into them, which bounds the models' size.
-COUNTERS = 1 << 16
+#: Bytes before and after each URL; no UTF-8 text has them.
+START, END = "FF" * (ORDERS - 1), "FE"
 #: Weight of the shorter context, in observations.
 PRIOR = 2.0
 #: Scores are calibrated to a hundredth.
 STEP = 100
+#: Log-probabilities are added up as whole multiples of 1 / UNIT, so that the order of rows doesn't matter.
+UNIT = 1 << 32
 HELD_OUT = 5
 
 
@@ -49,48 +51,35 @@ def parse_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     return parsed.withColumn("rule", found)
 
 
-def _grams(url: str | None) -> np.ndarray:
-    """Counter of each character with its last 0 to 5 predecessors, by order and place."""
-    chars = np.frombuffer(b"\2" * (ORDERS - 1) + (url or "").encode() + b"\3", np.uint8).astype(np.uint64)
-    n, code, out = len(chars) - ORDERS + 1, np.uint64(0), []
-    for order in range(ORDERS):
-        start = ORDERS - 1 - order
-        code = code + (chars[start : start + n] + np.uint64(1)) * np.uint64(pow(0x9E3779B97F4A7C15, order + 1, 1 << 64))
-        mixed = (code ^ (code >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
-        out.append((mixed >> np.uint64(48)).astype(np.int64) % COUNTERS + order * COUNTERS)
-    return np.array(out)
-
-
-def _count(rows: dict[str, list]) -> dict:
-    out = {"accepted": [], "gram": [], "n": []}
-    for accepted in (False, True):
-        urls = [u for u, a in zip(rows["url"], rows["accepted"]) if a == accepted]
-        grams, n = np.unique(np.concatenate([_grams(u).ravel() for u in urls]) if urls else np.empty(0, np.int64), return_counts=True)
-        out["accepted"].append(np.full(len(grams), accepted))
-        out["gram"].append(grams)
-        out["n"].append(n)
-    return {k: np.concatenate(v) for k, v in out.items()}
-
-
-def log_likelihood(grams: np.ndarray, counts: np.ndarray) -> float:
-    """Mean log-probability per character (with the end) under the model of ``counts``."""
-    seen, p = counts[grams], np.full(grams.shape[1], 1 / 256)
-    total = np.full(grams.shape[1], counts[:COUNTERS].sum())
-    urls = counts[_grams("")[0, -1]]  # each URL has one end
-    for order in range(ORDERS):
-        p = (seen[order] + PRIOR * p) / (np.maximum(total, seen[order]) + PRIOR)
-        total = np.r_[urls, seen[order][:-1]]  # how often the next longer context occurred
-    return float(np.log(p).mean())
-
+def url_grams(urls: DataFrame) -> DataFrame:
+    """A row for each character of ``url`` and its end, with ``gram``: the byte and its five predecessors."""
+    url = F.coalesce(F.col("url"), F.lit("")).cast("binary")
+    padded = urls.withColumn("padded", F.concat(F.expr(f"X'{START}'"), url, F.expr(f"X'{END}'")))
+    places = padded.withColumn("place", F.explode(F.sequence(F.lit(1), F.octet_length("padded") - (ORDERS - 1))))
+    return places.withColumn("gram", F.substring("padded", F.col("place"), F.lit(ORDERS))).drop("padded", "place", "url")
 
-def _scored(urls: DataFrame, rejected: np.ndarray, accepted: np.ndarray) -> DataFrame:
-    """``urls`` (``page_id``, ``url``, ``host``, ``path``, ``rule``) with ``score``, positive where acceptance is likelier."""
 
-    def score(rows: dict[str, list]) -> dict:
-        grams = [_grams(u) for u in rows["url"]]
-        return rows | {"score": [log_likelihood(g, accepted) - log_likelihood(g, rejected) for g in grams]}
+def gram_gains(counts: DataFrame) -> DataFrame:
+    """``gram, gain`` for each row of ``counts`` (``gram, accepted, rejected``, each gram once).
 
-    return map_rows(urls, score, "page_id long, url string, host string, path string, rule string, score double")
+    ``gain`` is how much likelier the last byte is among accepted URLs than among rejected
+    ones, as a difference of logarithms in units of 1 / UNIT.  A shorter gram's count is the
+    sum over the long ones that end with it, and no join or window has more than 256 rows a key.
+    """
+    classes, shorter = ("accepted", "rejected"), None
+    for order in range(ORDERS):
+        ending = F.substring("gram", ORDERS - order, order + 1)
+        level = counts.groupBy(ending.alias("gram")).agg(*[F.sum(c).alias(c) for c in classes])
+        context = Window.partitionBy(F.substring("gram", 1, order))
+        level = level.select("gram", F.substring("gram", 2, order).alias("tail"), *classes, *[F.sum(c).over(context).alias(f"{c}_all") for c in classes])
+        if shorter is None:
+            level = level.withColumns({f"{c}_before": F.lit(1 / 256) for c in classes})
+        else:
+            level = level.join(shorter, "tail")
+        mixed = [((F.col(c) + PRIOR * F.col(f"{c}_before")) / (F.col(f"{c}_all") + PRIOR)).alias(f"{c}_before") for c in classes]
+        shorter = level.select(F.col("gram").alias("tail"), *mixed)
+    gain = F.log("accepted_before") - F.log("rejected_before")
+    return shorter.select(F.col("tail").alias("gram"), F.round(gain * UNIT).cast("long").alias("gain"))
 
 
 def choose_threshold(table: list[tuple[bool, int, int]]) -> float:
@@ -119,20 +108,21 @@ def filter_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     one without ``://``, has an empty host and path and is judged by the models; repeated
     rows are judged alike.
     """
-    urls = parse_urls(pages.select(F.col("page_id").cast("long"), "url"), rules)
+    parsed = parse_urls(pages.select(F.col("page_id").cast("long"), "url"), rules)
+    urls = staged(parsed.withColumn("row", F.monotonically_increasing_id()), "parsed-urls")
     accepted = F.col("rule").isin([r for r, v in rules.items() if v == "allow"])
-    ruled = urls.where("rule is not null").withColumn("accepted", accepted)
     held_out = F.pmod(F.crc32("url"), F.lit(HELD_OUT)) == 0
-    seen = map_rows(ruled.where(~held_out).select("url", "accepted"), _count, "accepted boolean, gram int, n long")
-    models = np.zeros((2, ORDERS * COUNTERS))
-    for row in seen.groupBy("accepted", "gram").agg(F.sum("n").alias("n")).toLocalIterator():  # models' size at most
-        models[int(row.accepted), row.gram] = row.n
-    tested = _scored(ruled.where(held_out).drop("accepted"), *models)
-    steps = tested.groupBy(accepted.alias("accepted"), F.round(F.col("score") * STEP).cast("int").alias("step")).count()
+    ruled = F.col("rule").isNotNull()
+    counted = url_grams(urls.select("url", (ruled & ~held_out & accepted).alias("a"), (ruled & ~held_out & ~accepted).alias("r")))
+    counts = staged(counted.groupBy("gram").agg(F.count_if("a").alias("accepted"), F.count_if("r").alias("rejected")), "url-grams")
+    gains = staged(gram_gains(counts), "url-gram-gains")
+    scores = url_grams(urls.select("url", "row")).join(gains, "gram").groupBy("row").agg((F.sum("gain") / F.count("*") / UNIT).alias("score"))
+    scored = staged(urls.join(scores, "row").drop("row"), "scored-urls")
+    step = F.round(F.col("score") * STEP).cast("int")
+    steps = scored.where(ruled & held_out).groupBy(accepted.alias("accepted"), step.alias("step")).count()
     threshold = choose_threshold([tuple(r) for r in steps.collect()])
-    likely = F.when(F.round(F.col("score") * STEP) > threshold * STEP, "allow").otherwise("block")
-    by_rule = F.when(F.col("rule").isNotNull(), F.when(accepted, "allow").otherwise("block"))
-    return _scored(urls, *models).withColumn("verdict", F.coalesce(by_rule, likely))
+    likely = F.when(step > threshold * STEP, "allow").otherwise("block")
+    return scored.withColumn("verdict", F.when(ruled, F.when(accepted, "allow").otherwise("block")).otherwise(likely))
 
 
 def url_report(spark: SparkSession, tables_dir: str) -> DataFrame:

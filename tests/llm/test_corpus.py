@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
@@ -213,6 +214,35 @@ def test_url_rules_and_models(spark):
     assert url_filter.choose_threshold([(True, 50, 9), (False, -20, 5)]) == pytest.approx(-0.195)
 
 
+def test_url_scores_equal_exact_counts(spark):
+    rng = random.Random(0)
+    hosts = ["a.org", "b.com/de", "c.net"]
+    urls = [f"http://{hosts[i % 3]}/{''.join(rng.choices('abcdefghijklmnopqrstuvwxyzé', k=30))}" for i in range(1500)] + [None]  # made up for the test
+    found = url_filter.filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    pad = lambda u: b"\xff" * 5 + (u or "").encode() + b"\xfe"
+    seen, total = collections.Counter(), collections.Counter()
+    for url in urls:
+        if url and "c.net" not in url and zlib.crc32(url.encode()) % url_filter.HELD_OUT:
+            text = pad(url)
+            for end in range(5, len(text)):
+                for order in range(6):
+                    seen["org" in url, text[end - order : end + 1]] += 1
+                    total["org" in url, text[end - order : end]] += 1
+
+    def likelihood(text: bytes, accepted: bool) -> float:
+        logs = []
+        for end in range(5, len(text)):
+            p = 1 / 256
+            for order in range(6):
+                p = (seen[accepted, text[end - order : end + 1]] + 2 * p) / (total[accepted, text[end - order : end]] + 2)
+            logs.append(np.log(p))
+        return float(np.mean(logs))
+
+    assert len(found) == len(urls)
+    for row in found:
+        assert row.score == pytest.approx(likelihood(pad(row.url), True) - likelihood(pad(row.url), False), abs=1e-6)
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicate_groups(none).count() == passages.cut_repeats(none).count() == 0
