@@ -17,6 +17,8 @@ from churnwise.llm.common import pack, read, staged, unpack
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: null texts and those without letters."""
     net, languages = language.fit(docs.where(~language.held_out()))
+    if net is None:  # no labels to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.identify(pack(docs), net, languages)
     return unpack(found.where(F.col("lang_pred") != language.UNKNOWN), docs.columns)
 

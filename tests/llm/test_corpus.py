@@ -12,6 +12,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from churnwise.llm import decontaminate, language, passages, quality, shards, simhash, subwords, token_files, url_filter, warc
 
 DOCS = "doc_id long, text string, lang string, copy string, rest int"
@@ -243,6 +244,12 @@ def test_url_scores_equal_exact_counts(spark):
         assert row.score == pytest.approx(likelihood(pad(row.url), True) - likelihood(pad(row.url), False), abs=1e-6)
 
 
+def test_unlabelled_documents_keep_their_place(spark):
+    rows = [(1, "one", None), (2, None, None), (3, "12 !", None), (4, "é", None), (5, "", None)]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert kept.columns == ["doc_id", "text", "lang"] and sorted(r.doc_id for r in kept.collect()) == [1, 4]
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicate_groups(none).count() == passages.cut_repeats(none).count() == 0
