@@ -163,12 +163,11 @@ def paged_range(pages: DataFrame, page_size: int | None = None, max_pages: int |
         F.max_by(F.size("elements"), F.when(F.col("usable"), F.col("fetched_at"))).alias("n"),
         F.max("page_limit").alias("lim"),
     )
-    # Four numbers reach the driver, whatever the number of pages.
+    # A few numbers reach the driver, whatever the number of pages.
     facts = per_page.agg(
         F.max("lim").alias("lim"),
         F.max("page_no").alias("top"),
-        F.min(F.when(F.col("ok") == 0, F.col("page_no"))).alias("first_failed"),
-        F.count_if(F.col("ok") == 1).alias("usable_pages"),
+        F.count_if((F.col("ok") == 1) & (F.col("page_no") >= 1)).alias("usable_pages"),
     ).collect()[0]
     full = facts["lim"] or page_size or 5000
     short = per_page.filter((F.col("ok") == 1) & (F.col("n") < full)).agg(F.min("page_no").alias("p")).collect()[0]["p"]
@@ -178,14 +177,14 @@ def paged_range(pages: DataFrame, page_size: int | None = None, max_pages: int |
         if on_error == "raise":
             raise ApiPageError(f"there are pages after the limit of {max_pages}")
         last = max_pages
-    first_failed = facts["first_failed"]
-    if first_failed is None and facts["usable_pages"] < top:
-        first_failed = -1
-    if first_failed is not None and first_failed <= last:
-        if on_error == "raise":
-            where = "a missing page" if first_failed == -1 else f"page {first_failed}"
-            raise ApiPageError(f"paging stopped at {where}: no usable response")
-        last = first_failed - 1 if first_failed > 0 else 0
+    if facts["usable_pages"] < top:  # the first gap is page 1 or follows a usable page
+        usable = per_page.filter((F.col("ok") == 1) & (F.col("page_no") >= 1)).select("page_no")
+        expected = usable.select((F.col("page_no") + 1).alias("page_no")).union(pages.sparkSession.range(1, 2))
+        gap = int(expected.join(usable, "page_no", "left_anti").agg(F.min("page_no")).collect()[0][0])
+        if gap <= last:
+            if on_error == "raise":
+                raise ApiPageError(f"paging stopped at page {gap}: no usable response")
+            last = gap - 1
     return pages.filter((F.col("page_no") >= 1) & (F.col("page_no") <= last))
 
 

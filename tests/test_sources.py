@@ -122,6 +122,16 @@ def test_unwrap_keeps_latest_usable_fetch_and_reports_failures(spark):
     assert sorted(r["page_no"] for r in kept) == [1, 2]
 
 
+def test_good_pages_before_a_missing_one_are_kept(spark):
+    body = json.dumps({"data": [{"id": 1}], "limit": 1})  # made up for the test: every page is full
+    for fetched, kept in (((1, 2, 4, 5), [1, 2]), ((2, 3), []), ((1, 3, 4), [1])):
+        pages = _pages(spark, [(n, n, 200, "{" if n == 5 else body) for n in fetched])
+        found = api.paged_range(pages, on_error="stop").select("page_no").collect()
+        assert sorted(r["page_no"] for r in found) == kept
+        with pytest.raises(api.ApiPageError):
+            api.paged_range(pages)
+
+
 def test_normalize_rules_on_made_up_records(spark):
     records = [
         {"id": 1, "customer": {"id": "20417"}, "total": "12.50", "created_at": "2021-07-12T12:00:00+02:00"},
