@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,8 +15,9 @@ from pyspark.sql.types import StructType
 
 from churnwise.session import scratch_path, ship_package
 
-#: Rows handled at a time inside a Python task, so that memory follows the texts in hand, not the Arrow batch.
+#: Rows and bytes of text handled at a time inside a Python task, so that memory follows the texts in hand, not the Arrow batch.
 SLICE_ROWS = 500
+SLICE_BYTES = 16 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,15 +35,34 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_rows(df: DataFrame, make: Callable[[dict[str, list]], dict], schema: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+def _text_bytes(column: pa.Array) -> np.ndarray:
+    """Bytes of text in each element, also of lists."""
+    if pa.types.is_list(column.type):
+        return np.diff(np.append(0, np.cumsum(_text_bytes(column.values)))[column.offsets.to_numpy()])
+    if pa.types.is_string(column.type) or pa.types.is_binary(column.type):
+        return pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    return np.zeros(len(column), np.int64)
+
+
+def slices(batch: pa.RecordBatch, max_rows: int = SLICE_ROWS, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in pieces of at most ``max_rows`` rows and ``max_bytes`` of text; a longer text comes alone."""
+    start, read = 0, np.cumsum(sum(map(_text_bytes, batch.columns), np.zeros(batch.num_rows, np.int64)))
+    while start < batch.num_rows:
+        before = read[start - 1] if start else 0
+        stop = max(start + 1, min(start + max_rows, int(np.searchsorted(read, before + max_bytes, "right"))))
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def map_rows(df: DataFrame, make: Callable[[dict[str, list]], dict], schema: str, slice_rows: int = SLICE_ROWS, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Apply ``make`` (columns in and out, as lists or arrays) to slices of rows on the executors."""
     ship_package(df.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, slice_rows):
-                out = make(batch.slice(start, slice_rows).to_pydict())
+            for part in slices(batch, slice_rows, slice_bytes):
+                out = make(part.to_pydict())
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
@@ -66,8 +87,7 @@ def add_columns(df: DataFrame, make: Callable[[list[str | None]], dict], added:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE_ROWS):
-                part = batch.slice(start, SLICE_ROWS)
+            for part in slices(batch):
                 out = make(part.column("text").to_pylist())
                 arrays = [pa.array(out[n], schema.field(n).type) for n in new.names]
                 yield pa.RecordBatch.from_arrays(part.columns + arrays, names=schema.names)
