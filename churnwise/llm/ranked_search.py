@@ -101,7 +101,7 @@ def build_index(docs: DataFrame) -> DataFrame:
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
-        for part in (p for batch in batches for p in slices(batch)):
+        for part in (p for batch in batches for p in slices(batch, max_bytes=BLOCK_BYTES)):
             ids += part.column("doc_id").to_pylist()
             texts += part.column("text").to_pylist()
             size += part.nbytes
