@@ -107,7 +107,7 @@ def scan_secrets(versions: DataFrame, keys: list[str], ledger: str, rules: tuple
     known = spark.read.schema(LEDGER).parquet(ledger).where(F.size("spans") > 0).select("blob", F.inline("spans")).where(F.col("rule").isin([rule.label for rule in rules]))
     known = known.groupBy("blob").agg(F.array_sort(F.collect_set(F.struct("start", order[F.col("rule")].alias("order"), "end"))).alias("spans"))
     known = known.withColumn("spans", F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.get(kinds, s["order"]).alias("kind"), s["end"].alias("end"))))
-    known = staged(known, "secrets").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    known = staged(known.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), "secrets")
     found = places.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(SALTS)).cast("int")).join(known, ["blob", "salt"], "left")
     empty = F.array().cast("array<struct<start: int, kind: string, end: int>>")
     return found.select("key.*", "blob", F.coalesce("spans", empty).alias("spans"))
