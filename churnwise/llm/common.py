@@ -54,16 +54,23 @@ def slices(batch: pa.RecordBatch, max_rows: int = SLICE_ROWS, max_bytes: int = S
         start = stop
 
 
-def map_rows(df: DataFrame, make: Callable[[dict[str, list]], dict], schema: str, slice_rows: int = SLICE_ROWS, slice_bytes: int = SLICE_BYTES) -> DataFrame:
-    """Apply ``make`` (columns in and out, as lists or arrays) to slices of rows on the executors."""
+def map_rows(df: DataFrame, make: Callable[[dict[str, list]], dict], schema: str, slice_rows: int = SLICE_ROWS, slice_bytes: int = SLICE_BYTES, finish: Callable[[], None] | None = None) -> DataFrame:
+    """Apply ``make`` (columns in and out, as lists or arrays) to slices of rows on the executors.
+
+    ``finish`` is called when a task's rows end; Python workers live on, and so does what they hold.
+    """
     ship_package(df.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, slice_rows, slice_bytes):
-                out = make(part.to_pydict())
-                yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+        try:
+            for batch in batches:
+                for part in slices(batch, slice_rows, slice_bytes):
+                    out = make(part.to_pydict())
+                    yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+        finally:
+            if finish:
+                finish()
 
     return df.mapInArrow(run, schema)
 

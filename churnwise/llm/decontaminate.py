@@ -96,13 +96,17 @@ def find_benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def mark_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with ``n_hit``, ``items`` and ``contaminated``; a null or empty text has no hits."""
+    """``docs`` with ``n_hit``, ``items`` and ``contaminated``, in place of any columns of these names.
+
+    A null or empty text has no hits.
+    """
     names = ["text_hash", "text_crc", "n_hit", "items"]
     hits = staged(find_benchmark_hits(docs.select("text"), benchmark), "benchmark-hits").toDF(*[f"_{n}" for n in names])
     marked = docs.join(hits, (F.xxhash64(docs["text"]) == hits["_text_hash"]) & (F.crc32(docs["text"]) == hits["_text_crc"]), "left")
     n_hit = F.coalesce("_n_hit", F.lit(0).cast("long"))
     items = F.coalesce("_items", F.array().cast("array<string>"))
-    return marked.select(*[docs[c] for c in docs.columns], n_hit.alias("n_hit"), items.alias("items"), (n_hit > 0).alias("contaminated"))
+    others = [docs[c] for c in docs.columns if c not in ("n_hit", "items", "contaminated")]
+    return marked.select(*others, n_hit.alias("n_hit"), items.alias("items"), (n_hit > 0).alias("contaminated"))
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

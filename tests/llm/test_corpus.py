@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from churnwise.llm import decontaminate, language, passages, quality, shards, simhash, subwords, token_files, url_filter, warc
@@ -145,7 +146,9 @@ def test_token_files_equal_plain_encoding(spark, docs, rows, tmp_path):
     encoder = token_files.Encoder(path)
     odd = ["don't can''t  x 's a_b, (w) \n\n  y\t z", "  lead", "trail  ", "", "'s", "a' b'c 'd' ''e", "<|endoftext|>"] + [t or "" for _, t, *_ in rows]
     odd += ["one.\n\nTwo", "a\n\n1", "a\xa0\xa0b", "x\r\n\r\n'll \u3000\u3000y", "!\x1c\x1fz\n\n"]  # white space right before letters and digits
-    plain = [encoder.tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+    odd += ["x <|endoftext|> y", "a<|endoftext|>b c", "<|endoftext|><|endoftext|>\n\nz"]  # a special token is one id
+    plain = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in odd]
+    assert plain[-3] == [87, 220, 50256, 331]
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode(odd)] == plain
     folder = str(tmp_path / "tokens")
     found = sorted(token_files.read_token_files(token_files.write_token_files(docs, folder, path), folder).collect(), key=lambda r: r.start)
@@ -250,6 +253,13 @@ def test_unlabelled_documents_keep_their_place(spark):
     assert kept.columns == ["doc_id", "text", "lang"] and sorted(r.doc_id for r in kept.collect()) == [1, 4]
 
 
+def test_missing_languages_are_filled(spark):
+    made_up = ["the cat sat on that mat " * 3, "der hund und das haus sind " * 3]
+    rows = [(i, made_up[i % 2] + str(i), ["en", "de"][i % 2] if i < 200 else None) for i in range(210)] + [(999, "12 !", "en")]
+    kept = corpus_pipeline.known_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "").collect()
+    assert {r.doc_id: r.lang for r in kept} == {i: ["en", "de"][i % 2] for i in range(210)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert simhash.near_duplicate_groups(none).count() == passages.cut_repeats(none).count() == 0
