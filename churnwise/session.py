@@ -90,6 +90,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made in this run, such as one from ``scratch_path``."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def write_once(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet to ``path`` unless a copy is already there; return what is at ``path``.
 
