@@ -71,6 +71,7 @@ def map_rows(df: DataFrame, make: Callable[[dict[str, list]], dict], schema: str
         finally:
             if finish:
                 finish()
+            pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 
