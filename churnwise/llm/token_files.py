@@ -40,10 +40,12 @@ END_ID = 2
 WIDTHS = np.repeat(np.arange(ESCAPE_BITS + 1), [1, *(1 << b for b in range(ESCAPE_BITS))]).astype(np.uint8)
 #: Pieces of text whose ids a task remembers.
 REMEMBERED = 1_000_000
-#: A run of other characters with all white space before it, or white space that ends a text.  The tokenizer splits
-#: white space by what follows it, and always splits before white space, so pieces get the same ids alone as in their
-#: text.  Python alone takes the separators 1C to 1F for white space.
-PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Latin letters up to the end of the word, or a run of any characters but white space, with all white space before it;
+#: or white space that ends a text.  The tokenizer splits white space by what follows it, and always splits before white
+#: space and where letters end, so pieces get the same ids alone as in their text.  Python alone takes the separators
+#: 1C to 1F for white space.
+PIECE = re.compile(rf"[^\S\x1c-\x1f]*(?:[{LATIN}]++(?![^\W\d_])|[\S\x1c-\x1f]+)|[^\S\x1c-\x1f]+")
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

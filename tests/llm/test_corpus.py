@@ -146,6 +146,7 @@ def test_token_files_equal_plain_encoding(spark, docs, rows, tmp_path):
     encoder = token_files.Encoder(path)
     odd = ["don't can''t  x 's a_b, (w) \n\n  y\t z", "  lead", "trail  ", "", "'s", "a' b'c 'd' ''e", "<|endoftext|>"] + [t or "" for _, t, *_ in rows]
     odd += ["one.\n\nTwo", "a\n\n1", "a\xa0\xa0b", "x\r\n\r\n'll \u3000\u3000y", "!\x1c\x1fz\n\n"]  # white space right before letters and digits
+    odd += ["abcд,e", "don't,'s", "x²y", "é's a1b2", "e\u0301a b_c", "中a中 a中."]  # ends of Latin words
     odd += ["x <|endoftext|> y", "a<|endoftext|>b c", "<|endoftext|><|endoftext|>\n\nz"]  # a special token is one id
     plain = [Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids for t in odd]
     assert plain[-3] == [87, 220, 50256, 331]
