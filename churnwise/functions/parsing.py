@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 # Order-line time formats: M/d/yyyy H:mm with optional :ss, and yyyy-MM-dd HH:mm:ss.
 US_TIME_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})(:([0-5][0-9]))?$"
 ISO_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
-# ISO 8601 instant with optional fraction and optional zone (Z or +hh:mm / -hhmm).
+# ISO 8601 instant with optional seconds, fraction and zone (Z, +hh, +hh:mm or -hhmm).
 ISO_INSTANT_PATTERN = (
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-5][0-9])(\.[0-9]{1,6})?"
-    r"(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(?::([0-5][0-9])(?:[.,]([0-9]+))?)?"
+    r"(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$"
 )
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_POINT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -77,8 +77,8 @@ def utc_wall_time(c: Column | str) -> Column:
     """
     t = F.trim(_col(c))
     p = ISO_INSTANT_PATTERN
-    frac = F.regexp_extract(t, p, 7)
-    secs = F.concat(F.regexp_extract(t, p, 6), frac).cast("decimal(16,6)")
+    fraction = F.substring(F.regexp_extract(t, p, 7), 1, 6)  # finer parts of a second are cut off
+    secs = F.concat(F.lit("0"), F.regexp_extract(t, p, 6), F.lit("."), fraction, F.lit("0")).cast("decimal(16,6)")
     local = F.try_make_timestamp_ntz(
         _part(t, p, 1), _part(t, p, 2), _part(t, p, 3), _part(t, p, 4), _part(t, p, 5), secs
     )
@@ -86,7 +86,7 @@ def utc_wall_time(c: Column | str) -> Column:
     digits = F.regexp_replace(zone, r"[+:-]", "")
     offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
         F.when(zone.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
-        * (F.substring(digits, 1, 2).cast("int") * 60 + F.substring(digits, 3, 2).cast("int"))
+        * (F.substring(digits, 1, 2).cast("int") * 60 + F.coalesce(F.substring(digits, 3, 2).try_cast("int"), F.lit(0)))
     )
     shifted = local - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes)
     return F.when(t.rlike(p), shifted)

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -111,27 +111,26 @@ def unwrap_api_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-# Every field an order element may carry, read as JSON text in one parse per element.
-ORDER_FIELDS_SCHEMA = (
-    "id string, customer string, `customer.id` string, customer_id string, total string, amount string, "
-    "created_at string, order_date string"
-)
+# Fields an order element may carry besides its time, read as JSON text in one parse per element.
+ORDER_FIELDS_SCHEMA = "id string, customer string, `customer.id` string, customer_id string, total string, amount string"
+TIME_FIELDS = ("created_at", "order_date")
 
 
-def normalize_api_orders(elements: DataFrame) -> DataFrame:
+def normalize_api_orders(elements: DataFrame, time_fields: Sequence[str] = TIME_FIELDS) -> DataFrame:
     """Transactions from order elements: customer, UTC time without zone, non-negative amount.
 
     Customer: nested customer.id, else the literal key "customer.id", else
-    customer_id.  Time: created_at, else order_date.  Amount: total, else amount;
+    customer_id.  Time: the first of ``time_fields`` that an order has.  Amount: total, else amount;
     missing, unreadable or negative give 0.  Rows without customer or time are dropped.
     Each element is parsed once into text fields; only the small nested customer
     object is parsed again for its id.
     """
-    o = F.from_json(F.col("element"), ORDER_FIELDS_SCHEMA)
+    times = "".join(f", `{name}` string" for name in time_fields)
+    o = F.from_json(F.col("element"), ORDER_FIELDS_SCHEMA + times)
     customer = json_whole_number(
         F.coalesce(F.get_json_object(o["customer"], "$.id"), o.getField("customer.id"), o["customer_id"])
     )
-    when = utc_wall_time(F.coalesce(o["created_at"], o["order_date"]))
+    when = utc_wall_time(F.coalesce(*[o.getField(name) for name in time_fields]))
     raw_amount = json_number(F.coalesce(o["total"], o["amount"]))
     amount = F.greatest(F.coalesce(raw_amount, F.lit(0.0)), F.lit(0.0))
     return (
@@ -146,54 +145,32 @@ def normalize_api_orders(elements: DataFrame) -> DataFrame:
     )
 
 
-def paged_range(pages: DataFrame, page_size: int | None = None, max_pages: int | None = None, on_error: str = "raise") -> DataFrame:
-    """The fetches that paging 1, 2, ... would read: up to the first empty or short page.
-
-    There is no limit unless ``max_pages`` sets one; a limit that would cut orders off is an ``ApiPageError`` too.
+def paged_range(pages: DataFrame, on_error: str = "raise") -> DataFrame:
+    """The fetches of all pages, after checking that none is missing.
 
-    A page with no usable fetch ends paging with ``ApiPageError`` unless
-    ``on_error='stop'``, which ends the data quietly before that page.  The full
-    page size is the envelope's ``limit`` when present, else ``page_size``.
+    A page between 1 and the last one without a usable fetch is an ``ApiPageError``,
+    unless ``on_error='stop'``, which ends the data just before that page.  Short and
+    empty pages count like any other; where paging ends is up to who fetches.
     """
     if on_error not in ("raise", "stop"):
         raise ValueError("on_error must be 'raise' or 'stop'")
-    parsed = _parsed_fetch(pages)
-    per_page = parsed.groupBy("page_no").agg(
-        F.max(F.col("usable").cast("int")).alias("ok"),
-        F.max_by(F.size("elements"), F.when(F.col("usable"), F.col("fetched_at"))).alias("n"),
-        F.max("page_limit").alias("lim"),
-    )
-    # A few numbers reach the driver, whatever the number of pages.
-    facts = per_page.agg(
-        F.max("lim").alias("lim"),
-        F.max("page_no").alias("top"),
-        F.count_if((F.col("ok") == 1) & (F.col("page_no") >= 1)).alias("usable_pages"),
-    ).collect()[0]
-    full = facts["lim"] or page_size or 5000
-    short = per_page.filter((F.col("ok") == 1) & (F.col("n") < full)).agg(F.min("page_no").alias("p")).collect()[0]["p"]
-    top = int(facts["top"] or 0)
-    last = top if short is None else int(short)
-    if max_pages is not None and last > max_pages:
-        if on_error == "raise":
-            raise ApiPageError(f"there are pages after the limit of {max_pages}")
-        last = max_pages
-    if facts["usable_pages"] < top:  # the first gap is page 1 or follows a usable page
-        usable = per_page.filter((F.col("ok") == 1) & (F.col("page_no") >= 1)).select("page_no")
+    usable = _parsed_fetch(pages).filter("usable and page_no >= 1").select("page_no").distinct()
+    # Two numbers reach the driver, whatever the number of pages.
+    top, n_usable = pages.agg(F.coalesce(F.max("page_no"), F.lit(0))).first()[0], usable.count()
+    if n_usable < top:  # the first gap is page 1 or follows a usable page
         expected = usable.select((F.col("page_no") + 1).alias("page_no")).union(pages.sparkSession.range(1, 2))
-        gap = int(expected.join(usable, "page_no", "left_anti").agg(F.min("page_no")).collect()[0][0])
-        if gap <= last:
-            if on_error == "raise":
-                raise ApiPageError(f"paging stopped at page {gap}: no usable response")
-            last = gap - 1
-    return pages.filter((F.col("page_no") >= 1) & (F.col("page_no") <= last))
+        gap = int(expected.join(usable, "page_no", "left_anti").agg(F.min("page_no")).first()[0])
+        if on_error == "raise":
+            raise ApiPageError(f"there is no usable response for page {gap}")
+        pages = pages.filter(F.col("page_no") < gap)
+    return pages.filter("page_no >= 1")
 
 
 def ingest_api_orders(
     pages: DataFrame,
     snapshot_path: str,
-    page_size: int | None = None,
-    max_pages: int | None = None,
     on_error: str = "raise",
+    time_fields: Sequence[str] = TIME_FIELDS,
 ) -> DataFrame:
     """Normalised API orders, written once to ``snapshot_path`` and read from there afterwards.
 
@@ -208,8 +185,8 @@ def ingest_api_orders(
     rejected = unusable_fetches(pages).count()
     if rejected:
         log.warning("%d unusable API fetches were not followed by a usable one", rejected)
-    in_range = paged_range(pages, page_size, max_pages, on_error)
-    orders = normalize_api_orders(unwrap_api_pages(in_range)).select(*API_ORDER_COLUMNS)
+    elements = unwrap_api_pages(paged_range(pages, on_error))
+    orders = normalize_api_orders(elements, time_fields).select(*API_ORDER_COLUMNS)
     return orders if orders.isEmpty() else write_once(orders, snapshot_path)  # an empty load is tried again next time
 
 
@@ -223,14 +200,36 @@ except ImportError:  # pragma: no cover - older Spark without Python data source
     InputPartition = object
 
 
-class _Stride(InputPartition):
-    def __init__(self, index: int, stride: int):
-        self.index = index
-        self.stride = stride
+class _Pages(InputPartition):
+    def __init__(self, first: int, last: int | None):
+        self.first = first
+        self.last = last
+
+
+def _orders_on_page(body: str) -> tuple[int, bool] | None:
+    """Number of orders on a page and whether it is the last one; None if it can't be used.
+
+    Servers may grant fewer orders a page than asked for.  So a page is short only
+    against the limit that it states itself, and a bare array is the last only if empty.
+    """
+    try:
+        payload = json.loads(body)
+    except ValueError:
+        return None
+    orders = payload.get("data") if isinstance(payload, dict) else payload
+    if not isinstance(orders, list):
+        return None
+    limit = payload.get("limit") if isinstance(payload, dict) else None
+    return len(orders), len(orders) < max(1, limit if isinstance(limit, int) else 1)
 
 
 class OrdersApiReader(DataSourceReader):
-    """Partition i of P requests pages i+1, i+1+P, ... until an empty or short page."""
+    """Finds the last page by probing, then gives each task a range of pages.
+
+    Probes double the page number until one is empty, then halve the gap, so their number
+    grows with the logarithm of the pages.  The last task reads on until paging ends, in
+    case orders came in meanwhile.
+    """
 
     def __init__(self, options: dict[str, str], fetch):
         self.url = options.get("url", "")
@@ -239,42 +238,57 @@ class OrdersApiReader(DataSourceReader):
         self.max_pages = int(options.get("max_pages", "0"))  # 0: no limit
         self.n_partitions = int(options.get("partitions", "4"))
         self.retries = int(options.get("retries", "3"))
-        self.date_from = options.get("from")
-        self.date_to = options.get("to")
+        self.bounds = {name: options[name] for name in ("from", "to") if options.get(name)}
         self.fetch = fetch
 
     def __repr__(self) -> str:
         return f"OrdersApiReader(url={self.url!r}, token=***)"
 
-    def partitions(self):
-        return [_Stride(i, self.n_partitions) for i in range(self.n_partitions)]
-
-    def read(self, partition: _Stride) -> Iterator[tuple]:
-        page = partition.index + 1
-        while not self.max_pages or page <= self.max_pages:
-            params = {"page": page, "limit": self.page_size}
-            if self.date_from:
-                params["from"] = self.date_from
-            if self.date_to:
-                params["to"] = self.date_to
-            status, body = 0, ""
-            for _ in range(self.retries + 1):
-                status, body = self.fetch(self.url, self._token, params)
-                yield (page, dt.datetime.now(dt.timezone.utc), int(status), body)
-                if status == 200:
-                    break
-            if status != 200:
-                return
-            try:
-                payload = json.loads(body)
-            except ValueError:
+    def _fetches(self, page: int) -> Iterator[tuple[int, str, tuple[int, bool] | None]]:
+        """Status, body and content of each attempt at a page, up to the first usable one."""
+        for _ in range(self.retries + 1):
+            status, body = self.fetch(self.url, self._token, {"page": page, "limit": self.page_size, **self.bounds})
+            found = _orders_on_page(body) if status == 200 else None
+            yield int(status), body, found
+            if found:
                 return
-            rows = payload.get("data") if isinstance(payload, dict) else payload
-            if not isinstance(rows, list) or len(rows) < self.page_size:
+
+    def _has_orders(self, page: int) -> bool:
+        *_, (status, _, found) = self._fetches(page)
+        if not found:
+            raise ApiPageError(f"there is no usable response for page {page} (status {status})")
+        return found[0] > 0
+
+    def _last_page(self) -> int:
+        last, beyond = 0, 1
+        while self._has_orders(beyond):
+            if 0 < self.max_pages <= beyond:
+                return self.max_pages
+            last, beyond = beyond, 2 * beyond
+        while beyond - last > 1:
+            middle = (last + beyond) // 2
+            last, beyond = (middle, beyond) if self._has_orders(middle) else (last, middle)
+        return min(last, self.max_pages) if self.max_pages else last
+
+    def partitions(self):
+        last = self._last_page()
+        size = max(1, -(-last // self.n_partitions))
+        firsts = list(range(1, max(last, 1) + 1, size))
+        return [_Pages(a, b - 1 if b else None) for a, b in zip(firsts, [*firsts[1:], None])]
+
+    def read(self, partition: _Pages) -> Iterator[tuple]:
+        page = partition.first
+        while partition.last is None or page <= partition.last:
+            found = None
+            for status, body, found in self._fetches(page):
+                yield (page, dt.datetime.now(dt.timezone.utc), status, body)
+            if partition.last is None and (not found or found[1]):
                 return
             if page == self.max_pages:
-                raise ApiPageError(f"page {page}, the last one allowed, is full: there may be more orders")
-            page += partition.stride
+                if found and not found[1]:
+                    raise ApiPageError(f"page {page}, the last one allowed, is full: there may be more orders")
+                return
+            page += 1
 
 
 def http_fetch(url: str, token: str, params: dict) -> tuple[int, str]:
@@ -317,8 +331,8 @@ class OrdersApiDataSource(DataSource):
 
 
 _ISO_SQL = (
-    "'^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})([.][0-9]{1,6})?"
-    "(Z|[+-][0-9]{2}:?[0-9]{2})?$'"
+    "'^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2})(?::([0-5][0-9])(?:[.,]([0-9]+))?)?"
+    "(Z|[+-][0-9]{2}(?::?[0-9]{2})?)?$'"
 )
 
 
@@ -341,11 +355,11 @@ def _sql_time(expr: str) -> str:
     digits = f"regexp_replace({zone}, '[+:-]', '', 'g')"
     offset = (
         f"CASE WHEN {zone} IN ('', 'Z') THEN 0 ELSE (CASE WHEN starts_with({zone}, '-') THEN -1 ELSE 1 END) * "
-        f"(CAST(substr({digits}, 1, 2) AS INT) * 60 + CAST(substr({digits}, 3, 2) AS INT)) END"
+        f"(CAST(substr({digits}, 1, 2) AS INT) * 60 + coalesce(TRY_CAST(substr({digits}, 3, 2) AS INT), 0)) END"
     )
     local = (
         f"try(make_timestamp(CAST({part(1)} AS BIGINT), CAST({part(2)} AS BIGINT), CAST({part(3)} AS BIGINT), "
-        f"CAST({part(4)} AS BIGINT), CAST({part(5)} AS BIGINT), CAST({part(6)} || {part(7)} AS DOUBLE)))"
+        f"CAST({part(4)} AS BIGINT), CAST({part(5)} AS BIGINT), CAST('0' || {part(6)} || '.' || substr({part(7)}, 1, 6) || '0' AS DOUBLE)))"
     )
     return f"CASE WHEN regexp_matches({t}, {_ISO_SQL}) THEN {local} - to_minutes(CAST({offset} AS BIGINT)) END"
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,12 +31,58 @@ def test_missing_path_falls_through(spark, tmp_path):
         loading.load_orders(spark, csv_path=str(tmp_path / "none.csv"), xlsx_path=str(tmp_path / "none"))
 
 
-def test_page_limit_never_cuts_silently(spark):
-    full = pages(spark, [2, 2, 2, 1])
-    assert api.paged_range(full).count() == 4
+def capped_api(total: int, envelope: bool, fails: int = 0):
+    """A made-up API that serves at most 250 orders a page, whatever it is asked for."""
+
+    def fetch(url, token, params):
+        page = params["page"]
+        if page == fails:
+            return 503, "busy"
+        orders = [{"id": i, "customer_id": 7, "amount": 1, "order_date": "2022-03-04 10:00:00"} for i in range((page - 1) * 250, min(page * 250, total))]
+        return 200, json.dumps({"data": orders, "limit": 250} if envelope else orders)
+
+    return fetch
+
+
+def read_all(options, fetch):
+    reader = api.OrdersApiReader({"retries": "1", **options}, fetch)
+    return [row for part in reader.partitions() for row in reader.read(part)]
+
+
+@pytest.mark.parametrize("envelope", [True, False])
+@pytest.mark.parametrize("total", [0, 3, 250, 251, 10_250, 10_001])
+def test_every_order_is_read_once_from_a_server_that_caps_pages(total, envelope):
+    for partitions in ("1", "4", "100"):
+        found = [json.loads(body) for *_, body in read_all({"partitions": partitions}, capped_api(total, envelope))]
+        ids = [o["id"] for page in found for o in (page["data"] if envelope else page)]
+        assert sorted(ids) == list(range(total))
+
+
+def test_page_limit_and_failed_pages_never_cut_silently(spark):
+    with pytest.raises(api.ApiPageError):
+        read_all({"max_pages": "3"}, capped_api(10_250, True))
+    assert len(read_all({"max_pages": "3"}, capped_api(700, True))) == 3
     with pytest.raises(api.ApiPageError):
-        api.paged_range(full, max_pages=2)
-    assert api.paged_range(full, max_pages=2, on_error="stop").count() == 2
+        read_all({}, capped_api(10_250, True, fails=4))  # met while looking for the last page
+    fetched = spark.createDataFrame(read_all({}, capped_api(10_250, True, fails=7)), api.FETCH_SCHEMA)
+    with pytest.raises(api.ApiPageError, match="page 7"):
+        api.paged_range(fetched)
+    assert api.unwrap_api_pages(api.paged_range(fetched, on_error="stop")).count() == 6 * 250
+
+
+def test_short_and_empty_pages_in_the_middle_count(spark):
+    recorded = pages(spark, [2, 1, 0, 2, 1])
+    assert api.unwrap_api_pages(api.paged_range(recorded)).count() == 6
+
+
+def test_iso_times_and_chosen_time_field(spark):
+    times = ["2021-07-12T12:00Z", "2021-07-12T14:00:00.123456789+02", "2021-07-12T07:30:00,5-0430", "2021-07-12 12:00", "2021-07-12T12:00:60Z", "2021-07-12T12Z"]
+    body = json.dumps([{"id": i, "customer_id": 7, "paid_at": t, "order_date": "2020-01-01 00:00:00"} for i, t in enumerate(times)])
+    elements = api.unwrap_api_pages(spark.createDataFrame([(1, dt.datetime(2022, 5, 1), 200, body)], FETCH))
+    found = {r.order_id: r.invoice_date for r in api.normalize_api_orders(elements, ["paid_at"]).collect()}
+    noon = dt.datetime(2021, 7, 12, 12)
+    assert found == {0: noon, 1: noon.replace(microsecond=123456), 2: noon.replace(microsecond=500000), 3: noon}
+    assert {r.invoice_date.year for r in api.normalize_api_orders(elements).collect()} == {2020}
 
 
 def test_empty_load_is_not_kept(spark, tmp_path):
