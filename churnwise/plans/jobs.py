@@ -690,6 +690,24 @@ def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return before.join(after, "customer_id")
 
 
+def score_current_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current churn risk of every customer, by the final model as saved and loaded back."""
+    from churnwise.plans import pipeline
+    from churnwise.sinks import model_store
+
+    final = _final(spark, tables_dir)
+    path = f"{scratch_path(spark, 'models')}/{model_store.model_dir_name(final.model_name)}"
+    loaded = model_store.load_model(model_store.save_model(final.model, path))
+    return pipeline.score_current_customers(transactions(spark, tables_dir), loaded, final.model_name, SETTINGS)
+
+
+def backtest_churn_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test of the baseline model at every past cutoff."""
+    from churnwise.operators import backtest
+
+    return backtest.backtest(transactions(spark, tables_dir), settings=SETTINGS)
+
+
 def write_model_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.sinks import model_store
 

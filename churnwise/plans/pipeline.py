@@ -68,6 +68,23 @@ def score_customers(model, matrix: DataFrame) -> DataFrame:
     return risk.risk_bands(probs).select("customer_id", "churned", "risk_score", "risk_band", "pct")
 
 
+def score_current_customers(transactions: DataFrame, model, model_name: str, settings: RetentionSettings = RetentionSettings()) -> DataFrame:
+    """Risk of every customer, also new ones, not to buy in the coming ``churn_days``, from all purchases so far.
+
+    ``model`` learned from features at the label cutoff; here the same features are taken
+    at the reference date.  It must have been trained on ``settings.features`` in this order.
+    """
+    model_store.check_features(model, settings.features)
+    activity = features.customer_activity(transactions, settings, as_of_now=True)
+    customers = cut_lineage(features.derive_customer_columns(activity, settings))
+    matrix = features.feature_matrix(customers, settings.features).drop("churned")
+    bands = risk.risk_bands(predict_any(model, matrix).select("customer_id", F.col("probability").alias("score")))
+    facts = customers.select("customer_id", "recency", "frequency_lifetime", F.to_date("cutoff_date").alias("reference_date"))
+    return facts.join(bands, "customer_id").select(
+        "customer_id", "recency", "frequency_lifetime", "risk_score", "risk_band", "reference_date", F.lit(model_name).alias("model_name")
+    )
+
+
 def export_results(
     transactions: DataFrame,
     customers: DataFrame,
