@@ -90,7 +90,8 @@ class Candidate:
 # Candidates in selection order, with their default settings.
 CANDIDATES: tuple[Candidate, ...] = (
     Candidate("LogReg (baseline)", "logistic", {"maxIter": 1000, "C": 1.0}),
-    Candidate("RandomForest", "forest", {"numTrees": 300, "minInstancesPerNode": 5, "maxDepth": 30}),
+    # The depth bounds the forest's size, which would otherwise grow with the customers.
+    Candidate("RandomForest", "forest", {"numTrees": 300, "minInstancesPerNode": 5, "maxDepth": 10}),
     Candidate(
         "BoostedTrees",
         "boosted",
@@ -139,7 +140,7 @@ def build_pipeline(cand: Candidate, features: Sequence[str], n_train: int, seed:
         rf = RandomForestClassifier(
             featuresCol="features", labelCol=LABEL, weightCol=WEIGHT, numTrees=p.get("numTrees", 300),
             featureSubsetStrategy="sqrt", minInstancesPerNode=p.get("minInstancesPerNode", 5),
-            maxDepth=p.get("maxDepth", 30), seed=seed, maxMemoryInMB=512,
+            maxDepth=p.get("maxDepth", 10), seed=seed, maxMemoryInMB=512,
         )
         return Pipeline(stages=[assemble, rf])
     if cand.kind == "boosted":

@@ -467,6 +467,14 @@ def read_orders_xlsx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return workbooks.read_orders_xlsx(read_table(spark, tables_dir, "workbooks"), report)
 
 
+def rejected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of all three sources that loading leaves out, written to a quarantine table."""
+    from churnwise.sources import rejects
+
+    tables = [read_table(spark, tables_dir, name) for name in ("invoice_lines", "api_pages", "workbooks")]
+    return rejects.rejected_orders(*tables, scratch_path(spark, "rejected-orders"))
+
+
 def load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions of the first source with data: API, then CSV exports, then spreadsheets."""
     return _first_source(spark, tables_dir)[0]
@@ -646,6 +654,13 @@ def shap_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explain.shap_importance(model, test, FEATURE_COLUMNS)
 
 
+def explain_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contribution of every feature to every customer's score by the final model."""
+    from churnwise.operators import explain
+
+    return explain.explain_customers(_final(spark, tables_dir).model, model_input(spark, tables_dir), FEATURE_COLUMNS)
+
+
 def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators import explain
 

@@ -116,12 +116,12 @@ ORDER_FIELDS_SCHEMA = "id string, customer string, `customer.id` string, custome
 TIME_FIELDS = ("created_at", "order_date")
 
 
-def normalize_api_orders(elements: DataFrame, time_fields: Sequence[str] = TIME_FIELDS) -> DataFrame:
-    """Transactions from order elements: customer, UTC time without zone, non-negative amount.
+def parse_api_orders(elements: DataFrame, time_fields: Sequence[str] = TIME_FIELDS) -> DataFrame:
+    """Customer, UTC time without zone and non-negative amount of every order element.
 
     Customer: nested customer.id, else the literal key "customer.id", else
     customer_id.  Time: the first of ``time_fields`` that an order has.  Amount: total, else amount;
-    missing, unreadable or negative give 0.  Rows without customer or time are dropped.
+    missing, unreadable or negative give 0.  An unreadable customer or time is null.
     Each element is parsed once into text fields; only the small nested customer
     object is parsed again for its id.
     """
@@ -133,18 +133,21 @@ def normalize_api_orders(elements: DataFrame, time_fields: Sequence[str] = TIME_
     when = utc_wall_time(F.coalesce(*[o.getField(name) for name in time_fields]))
     raw_amount = json_number(F.coalesce(o["total"], o["amount"]))
     amount = F.greatest(F.coalesce(raw_amount, F.lit(0.0)), F.lit(0.0))
-    return (
-        elements.select(
-            "order_id",
-            "page_no",
-            customer.alias("customer_id"),
-            when.alias("invoice_date"),
-            amount.alias("sales_amount"),
-        )
-        .filter(F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull())
+    return elements.select(
+        "order_id", "page_no", customer.alias("customer_id"), when.alias("invoice_date"), amount.alias("sales_amount")
     )
 
 
+def normalize_api_orders(elements: DataFrame, time_fields: Sequence[str] = TIME_FIELDS) -> DataFrame:
+    """Transactions from order elements; those without customer or time are dropped."""
+    return parse_api_orders(elements, time_fields).filter("customer_id is not null and invoice_date is not null")
+
+
+def pages_never_loaded(pages: DataFrame) -> DataFrame:
+    """``page_no`` of all pages without any usable fetch."""
+    return _parsed_fetch(pages).groupBy("page_no").agg(F.max("usable").alias("ok")).filter("not ok").select("page_no")
+
+
 def paged_range(pages: DataFrame, on_error: str = "raise") -> DataFrame:
     """The fetches of all pages, after checking that none is missing.
 

@@ -138,10 +138,49 @@ def test_tree_shap_matches_brute_force_on_a_small_tree():
         "value": np.array([0, 0, 0, 0.1, 0.4, 0.7, 0.9]),
         "cover": np.array([100.0, 60.0, 40.0, 35.0, 25.0, 10.0, 30.0]),
     }
-    for x in (np.array([0.3, 0.1, 5.0]), np.array([0.9, 0.1, -1.0]), np.array([0.6, 0.5, 0.0])):
-        got = explain.tree_shap(x, tree, 3)
-        want = _brute_force_shapley(x, tree, 3)
-        assert np.allclose(got, want, atol=1e-12)
+    x = np.array([[0.3, 0.1, 5.0], [0.9, 0.1, -1.0], [0.6, 0.5, 0.0]])
+    got = explain.shapley_values(x, explain.leaf_paths([tree], [1.0]))
+    assert np.allclose(got, [_brute_force_shapley(row, tree, 3) for row in x], atol=1e-12)
+
+
+def _random_tree(rng, depth, features):
+    """A made-up full tree whose paths use features repeatedly; one child may have had no training rows."""
+    inner, total = 2**depth - 1, 2 ** (depth + 1) - 1
+    tree = {"left": np.full(total, -1), "right": np.full(total, -1), "feature": rng.integers(0, features, total)}
+    tree |= {"threshold": rng.normal(size=total), "value": rng.normal(size=total), "cover": np.full(total, 1000.0)}
+    for node in range(inner):
+        tree["left"][node], tree["right"][node] = 2 * node + 1, 2 * node + 2
+        part = rng.choice([0.0, 0.1, 0.5, 0.8])
+        tree["cover"][2 * node + 1], tree["cover"][2 * node + 2] = tree["cover"][node] * part, tree["cover"][node] * (1 - part)
+    return tree
+
+
+def test_shapley_values_of_an_ensemble_match_brute_force():
+    rng = np.random.default_rng(1)
+    trees, multipliers = [_random_tree(rng, depth, 5) for depth in (0, 1, 4, 5)], [1.0, 0.5, 2.0, -1.0]
+    for tree in trees:  # brute force divides by the weight of a node
+        tree["cover"] = np.maximum(tree["cover"], 1e-9)
+    x = rng.normal(size=(300, 5))
+    groups = explain.leaf_paths(trees, multipliers)
+    got = explain.shapley_values(x, groups)
+    for row in (0, 1, 299):
+        want = sum(m * _brute_force_shapley(x[row], tree, 5) for m, tree in zip(multipliers, trees))
+        assert np.allclose(got[row], want, atol=1e-7)
+
+
+@pytest.mark.parametrize("kind, params", [("logistic", {}), ("forest", {"numTrees": 7}), ("boosted", {"maxIter": 5})])
+def test_customer_explanations_add_up(spark, planted, kind, params):
+    model = models.fit_candidate(models.Candidate("any", kind, params), planted, FEATS, 42)
+    found = explain.explain_customers(model, planted, FEATS).toPandas()
+    probability = models.predict_probability(model, planted).toPandas().set_index("customer_id")["probability"]
+    assert len(found) == 3 * len(probability)
+    for customer, own in list(found.groupby("customer_id"))[:50]:
+        own = own.sort_values("rank")
+        assert own["rank"].tolist() == [1, 2, 3] and (own["contribution"].abs().diff().dropna() <= 0).all()
+        output = own["model_output"].iloc[0]
+        assert own["base_value"].iloc[0] + own["contribution"].sum() == pytest.approx(output, abs=1e-6)
+        assert (output if kind == "forest" else 1 / (1 + math.exp(-output))) == pytest.approx(probability[customer], abs=1e-6)
+    assert found.groupby("feature")["contribution"].apply(lambda c: c.abs().mean()).idxmax() == "f0"
 
 
 def test_forest_shapley_values_add_up_to_the_prediction(spark, planted):

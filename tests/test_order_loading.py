@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnwise.functions.parsing import order_line_time
-from churnwise.sources import api, loading
+from churnwise.plans import jobs
+from churnwise.sources import api, loading, rejects
 
 FETCH = "page_no long, fetched_at timestamp, http_status int, body string"
 
@@ -89,3 +90,25 @@ def test_empty_load_is_not_kept(spark, tmp_path):
     snapshot = str(tmp_path / "snapshot")
     assert api.ingest_api_orders(pages(spark, [0]), snapshot).count() == 0
     assert api.ingest_api_orders(pages(spark, [2, 1]), snapshot).count() == 3
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_kept_and_rejected_records_are_all_records(spark, which, request):
+    tables = request.getfixturevalue(which)
+    found = jobs.rejected_orders(spark, tables)
+    n = {r["source"]: r["count"] for r in found.filter("reason <> 'unreadable'").groupBy("source").count().collect()}
+    assert n["csv"] == jobs.read_orders_csv(spark, tables).count() - jobs.clean_orders(spark, tables).count()
+    assert n["api"] == jobs.unwrap_api_pages(spark, tables).count() - jobs.normalize_api_orders(spark, tables).count()
+    sheets = jobs.read_orders_xlsx(spark, tables)
+    assert n["xlsx"] == sheets.filter("customer_id is null or invoice_date is null or sales_amount < 0").count()
+    assert found.filter("source = 'api' and reason = 'negative amount'").isEmpty()
+    readable = sheets.select("path").distinct().count()
+    damaged = found.filter("source = 'xlsx' and reason = 'unreadable'").select("origin").collect()
+    assert len(damaged) == spark.read.parquet(f"{tables}/workbooks.parquet").count() - readable
+
+
+def test_pages_that_never_loaded_are_rejected(spark, tmp_path):
+    made_up = [(1, 200, '[{"id": 5}]'), (2, 429, ""), (2, 200, "[]"), (3, 500, "")]
+    fetched = spark.createDataFrame([(p, dt.datetime(2022, 5, 1, 0, 0, i), s, b) for i, (p, s, b) in enumerate(made_up)], FETCH)
+    found = rejects.rejected_orders(None, fetched, None, str(tmp_path / "rejected")).collect()
+    assert sorted(map(tuple, found), key=str) == [("api", "1", "5", "no customer"), ("api", "3", None, "unreadable")]
