@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from churnwise.functions.timing import round_half_even, whole_days, year_month
 from churnwise.operators.features import reference_sql
+from churnwise.operators.rfm import exact_quantile_edges
 from churnwise.settings import SEGMENTS, RetentionSettings
 
 
@@ -100,8 +101,8 @@ def monthly_order_volume(tx: DataFrame) -> DataFrame:
 def order_summary(tx: DataFrame, source: str = "csv", approximate: bool = False) -> DataFrame:
     """One row: size, customers, date range, median monthly lines, mean and median line amount.
 
-    Exact medians buffer distinct values (not rows) per aggregate; the
-    approximate form uses sketches with a fixed memory bound for very large logs.
+    The exact median amount is looked up by rank among the sorted distinct amounts;
+    the approximate form needs no sort and uses sketches with a fixed memory bound.
     """
     if approximate:
         customers = F.approx_count_distinct("customer_id", 0.01)
@@ -109,7 +110,7 @@ def order_summary(tx: DataFrame, source: str = "csv", approximate: bool = False)
         median_month = F.percentile_approx("rows", 0.5, 10000)
     else:
         customers = F.count_distinct("customer_id")
-        median_amount = F.median("sales_amount")
+        median_amount = F.nanvl(F.lit(exact_quantile_edges(tx, ["sales_amount"], [0.5])["sales_amount"][0]), F.lit(None))
         median_month = F.median("rows")
     main = tx.agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),

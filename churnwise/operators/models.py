@@ -213,10 +213,10 @@ def predict_probability(model, df: DataFrame, id_cols: Sequence[str] = ("custome
     return out.withColumn("probability", F.least(F.greatest(clean, F.lit(0.0)), F.lit(1.0))).drop("_raw")
 
 
-def margin_or_probability(model, df: DataFrame) -> DataFrame:
-    """The score calibration maps: the decision margin for linear models, else the class-1 probability."""
+def margin_or_probability(model, df: DataFrame, columns: Sequence[str] = ("customer_id", LABEL)) -> DataFrame:
+    """``columns`` and the score that calibration maps: the decision margin for linear models, else the class-1 probability."""
     scored = model.transform(df)
-    keep = [c for c in ("customer_id", LABEL) if c in df.columns]
+    keep = [c for c in columns if c in df.columns]
     if classifier_of(model).__class__.__name__ == "LogisticRegressionModel":
         m = vector_to_array(F.col("rawPrediction"))
         return scored.select(*keep, m[1].alias("score"))

@@ -104,6 +104,39 @@ def test_platt_map_is_monotone_and_inside_zero_one(spark, planted):
     assert used == "sigmoid" and all(0 < p < 1 for p in probs)
 
 
+def _plain_isotonic(scores, labels):
+    """Least-squares non-decreasing values per distinct score, by the min-max formula."""
+    levels = sorted(set(scores))
+    own = {s: [y for x, y in zip(scores, labels) if x == s] for s in levels}
+    mean = lambda i, j: sum(sum(own[s]) for s in levels[i : j + 1]) / sum(len(own[s]) for s in levels[i : j + 1])
+    return {s: max(min(mean(i, j) for j in range(k, len(levels))) for i in range(k + 1)) for k, s in enumerate(levels)}
+
+
+def test_isotonic_steps_equal_a_plain_version(spark):
+    rng = np.random.default_rng(2)
+    falling = [(float(i), int(i < 20)) for i in range(40)]  # one long run of violators
+    mixed = [(float(rng.integers(0, 30)), int(rng.random() < 0.5)) for _ in range(300)]  # many ties
+    for rows in (falling, mixed, [(1.0, 1)]):
+        fitted = calibration.fit_isotonic(spark.createDataFrame(rows, "score double, churned int").repartition(5))
+        want = _plain_isotonic(*zip(*rows))
+        at = [*want, min(want) - 1, max(want) + 1]
+        got = {r["score"]: r["calibrated"] for r in fitted.apply(spark.createDataFrame([(s,) for s in at], "score double")).collect()}
+        assert all(got[s] == pytest.approx(want[s]) for s in want)
+        assert got[min(want) - 1] == got[min(want)] and got[max(want) + 1] == got[max(want)]
+        assert fitted.values == sorted(fitted.values)
+
+
+def test_isotonic_calibration_lowers_the_squared_error(spark, planted):
+    """A forest of shallow trees is too unsure of the planted signal; calibration mends that."""
+    shallow = models.Candidate("shallow", "forest", {"numTrees": 20, "maxDepth": 1})
+    split = sampling.stratified_split(planted, 0.25, 42)
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
+    error = lambda found: found.agg(F.avg(F.pow(F.col("probability") - F.col("churned"), 2))).first()[0]
+    model, used = calibration.calibrate(shallow, train, "isotonic", 5, FEATS)
+    assert used == "isotonic"
+    assert error(model.predict(test)) <= error(models.predict_probability(models.fit_candidate(shallow, train, FEATS), test))
+
+
 def _brute_force_shapley(x, tree, n):
     """Exact Shapley values with cover-weighted expectations over features not in the coalition."""
 
