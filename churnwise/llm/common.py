@@ -18,6 +18,8 @@ from churnwise.session import scratch_path, ship_package
 #: Rows and bytes of text handled at a time inside a Python task, so that memory follows the texts in hand, not the Arrow batch.
 SLICE_ROWS = 500
 SLICE_BYTES = 16 << 20
+#: Rows in an Arrow batch at most.
+BATCH_ROWS = 2000
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,6 +37,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library to Python workers, and keep the session's Arrow batches small.
+
+    Batches are limited by rows alone, and both Spark and the worker hold them whole, so
+    the default of 10,000 is a lot of text.
+    """
+    ship_package(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(rows)) <= BATCH_ROWS:
+        spark.conf.set(rows, str(BATCH_ROWS))
+
+
 def _text_bytes(column: pa.Array) -> np.ndarray:
     """Bytes of text in each element, also of lists."""
     if pa.types.is_list(column.type):
@@ -59,7 +73,7 @@ def map_rows(df: DataFrame, make: Callable[[dict[str, list]], dict], schema: str
 
     ``finish`` is called when a task's rows end; Python workers live on, and so does what they hold.
     """
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +103,7 @@ def unpack(packed: DataFrame, columns: list[str]) -> DataFrame:
 
 def add_columns(df: DataFrame, make: Callable[[list[str | None]], dict], added: str) -> DataFrame:
     """``df`` with the columns ``added`` that ``make`` derives from ``text``, a slice of rows at a time."""
-    ship_package(df.sparkSession)
+    prepare_workers(df.sparkSession)
     new = StructType.fromDDL(added)
     schema = to_arrow_schema(StructType(df.schema.fields + new.fields))
 
