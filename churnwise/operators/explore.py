@@ -7,12 +7,16 @@ broadcast; their size is bounded by the number of months or labels, not by data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.functions.timing import round_half_even, whole_days, year_month
-from churnwise.operators.features import reference_sql
-from churnwise.operators.rfm import exact_quantile_edges
+from churnwise.operators.cleaning import with_anchors, with_clean_orders
+from churnwise.operators.features import purchase_rollup, reference_sql
+from churnwise.operators.rfm import RFM_SCORES_SQL, exact_quantile_edges, with_rfm_scores, with_segments
+from churnwise.session import cut_lineage
 from churnwise.settings import SEGMENTS, RetentionSettings
 
 
@@ -39,6 +43,44 @@ def segment_churn(customers: DataFrame) -> DataFrame:
     )
 
 
+def cross_table(customers: DataFrame, rows: tuple[str, Sequence[str]], columns: tuple[str, Sequence[str]]) -> DataFrame:
+    """Customers per pair of labels, and their share of all with the first label.
+
+    ``rows`` and ``columns`` are a column's name and its labels.  Every pair has a row;
+    the share is null where no customer has the first label.
+    """
+    (a, firsts), (b, seconds) = rows, columns
+    pairs = customers.sparkSession.createDataFrame([(x, y) for x in firsts for y in seconds], f"{a} string, {b} string")
+    counts = customers.groupBy(a, b).agg(F.count("*").alias("customers"))  # a row per pair at most
+    filled = pairs.join(F.broadcast(counts), [a, b], "left").na.fill(0, ["customers"])
+    total = F.sum("customers").over(Window.partitionBy(a))
+    return filled.select(a, b, "customers", F.try_divide(F.col("customers").cast("double"), total).alias("share"))
+
+
+def segment_migration(tx: DataFrame, settings: RetentionSettings = RetentionSettings()) -> DataFrame:
+    """Customers who moved from each RFM segment at the lookback date to each one at the cutoff.
+
+    Both instants come from one aggregate over the purchases.  Each has quintile edges of
+    its own, over the customers present then; those without a purchase by the first are New.
+    """
+    bought = with_anchors(purchase_rollup(tx), settings).where("invoice_date <= cutoff_date")
+    instants = {"from_segment": "lookback_date", "to_segment": "cutoff_date"}
+    facts = []
+    for name, instant in instants.items():
+        by_then = F.col("invoice_date") <= F.col(instant)
+        recency = whole_days(F.max(F.when(by_then, F.col("invoice_date"))), F.max(instant))
+        frequency = F.sum(F.when(by_then, F.col("lines")))
+        facts.append(F.struct(recency.alias("recency_rfm"), frequency.alias("frequency"), F.sum(F.when(by_then, F.col("amount"))).alias("monetary")).alias(name))
+    customers = cut_lineage(bought.groupBy("customer_id").agg(*facts))
+    for name in instants:
+        values = customers.select("*", f"{name}.*")
+        edges = exact_quantile_edges(values.where("frequency > 0"), ["recency_rfm", "frequency", "monetary"])
+        scored = with_segments(with_rfm_scores(values, edges))
+        segment = F.when(F.col("frequency") > 0, F.col("segment")).otherwise("New").alias(name)
+        customers = scored.select("customer_id", *[segment if other == name else other for other in instants])
+    return cross_table(customers, ("from_segment", (*SEGMENTS, "New")), ("to_segment", SEGMENTS))
+
+
 def segment_distribution(customers: DataFrame) -> DataFrame:
     """Count and percent (half-even, 1 decimal) per segment, zeros for absent segments."""
     sc = segment_churn(customers)
@@ -292,8 +334,6 @@ def cohort_retention(tx: DataFrame) -> DataFrame:
     aggregate, the first month is one row per customer, and the final counts are
     (cohort x offset) rows.
     """
-    from churnwise.operators.features import purchase_rollup
-
     months = purchase_rollup(tx).select("customer_id", F.trunc("invoice_date", "MM").alias("month")).distinct()
     first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
     offsets = months.join(first, "customer_id").select(
@@ -325,3 +365,25 @@ SELECT strftime(c.cohort, '%Y-%m') AS cohort_month, c.months_since, CAST(c.custo
 FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_since = 0"""
 
 COHORT_RETENTION_SQL = reference_sql("", COHORT_RETENTION_BODY)
+
+
+def _segments_at(instant: str) -> str:
+    return f"""(
+  WITH rfm AS (
+    SELECT customer_id, date_sub('day', max(invoice_date), max({instant})) AS recency_rfm, count(*) AS frequency, sum(sales_amount) AS monetary
+    FROM clean_orders CROSS JOIN anchors WHERE invoice_date <= {instant} GROUP BY customer_id),
+  {RFM_SCORES_SQL}
+  SELECT customer_id, segment FROM rfm_segmented)"""
+
+
+SEGMENT_MIGRATION_SQL = with_clean_orders(f"""
+SELECT from_segment, to_segment, customers, customers / nullif(sum(customers) OVER (PARTITION BY from_segment), 0) AS share
+FROM (
+  SELECT from_segment, to_segment, count(moved.customer_id) AS customers
+  FROM (SELECT unnest(['Loyal', 'Growth', 'Standard', 'Inactive', 'New']) AS from_segment)
+  CROSS JOIN (SELECT unnest(['Loyal', 'Growth', 'Standard', 'Inactive']) AS to_segment)
+  LEFT JOIN (
+    SELECT customer_id, coalesce(earlier.segment, 'New') AS from_segment, later.segment AS to_segment
+    FROM {_segments_at('cutoff_date')} AS later LEFT JOIN {_segments_at('lookback_date')} AS earlier USING (customer_id)
+  ) AS moved USING (from_segment, to_segment)
+  GROUP BY ALL) AS counted""")

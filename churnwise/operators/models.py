@@ -80,11 +80,24 @@ class PopulationScalerModel(Model, HasInputCol, HasOutputCol, DefaultParamsReada
 
 @dataclass(frozen=True)
 class Candidate:
-    """A named model recipe; ``kind`` is 'logistic', 'forest' or 'boosted'."""
+    """A named model recipe; ``kind`` is 'logistic', 'forest', 'boosted' or 'own'.
+
+    An 'own' candidate brings any ``estimator``.  It is fitted on the vector column
+    ``features`` and the label ``churned``; the balanced row weights are in ``weight``,
+    for estimators that are told to use them.
+    """
 
     name: str
     kind: str
     params: dict = field(default_factory=dict)
+    estimator: Estimator | None = None
+
+
+def own_candidate(name: str, estimator: Estimator) -> Candidate:
+    """A candidate from a caller's classifier that gives a probability, a margin or a label."""
+    columns = {"featuresCol": "features", "labelCol": LABEL}
+    known = {estimator.getParam(p): column for p, column in columns.items() if estimator.hasParam(p)}
+    return Candidate(name, "own", estimator=estimator.copy(known))
 
 
 # Candidates in selection order, with their default settings.
@@ -100,8 +113,8 @@ CANDIDATES: tuple[Candidate, ...] = (
 )
 
 
-def candidate(name: str) -> Candidate:
-    for c in CANDIDATES:
+def candidate(name: str, among: Sequence[Candidate] = CANDIDATES) -> Candidate:
+    for c in among:
         if c.name == name:
             return c
     raise KeyError(name)
@@ -152,6 +165,8 @@ def build_pipeline(cand: Candidate, features: Sequence[str], n_train: int, seed:
             checkpointInterval=10, cacheNodeIds=False,
         )
         return Pipeline(stages=[assemble, gbt])
+    if cand.kind == "own":
+        return Pipeline(stages=[assemble, cand.estimator])
     raise ValueError(f"unknown candidate kind {cand.kind!r}")
 
 
@@ -179,7 +194,7 @@ def classifier_of(model) -> object:
 
 
 def probability_column(scored: DataFrame) -> Column:
-    """Class-1 probability; else the min-max scaled margin; else the hard label. NaN to 0, +inf to 1, -inf to 0."""
+    """Class-1 probability; else the margin; else the hard label."""
     cols = scored.columns
     if "probability" in cols:
         p = vector_to_array(F.col("probability"))
@@ -214,44 +229,58 @@ def predict_probability(model, df: DataFrame, id_cols: Sequence[str] = ("custome
 
 
 def margin_or_probability(model, df: DataFrame, columns: Sequence[str] = ("customer_id", LABEL)) -> DataFrame:
-    """``columns`` and the score that calibration maps: the decision margin for linear models, else the class-1 probability."""
+    """``columns`` and the score that calibration maps.
+
+    It is the decision margin for linear models, else the class-1 probability, and
+    for classifiers without one what they give: a margin or a label.
+    """
     scored = model.transform(df)
     keep = [c for c in columns if c in df.columns]
     if classifier_of(model).__class__.__name__ == "LogisticRegressionModel":
         m = vector_to_array(F.col("rawPrediction"))
         return scored.select(*keep, m[1].alias("score"))
-    return scored.select(*keep, vector_to_array(F.col("probability"))[1].alias("score"))
+    return scored.select(*keep, probability_column(scored).alias("score"))
 
 
-def cross_validate(
-    train_with_folds: DataFrame,
-    candidates: Sequence[Candidate] = CANDIDATES,
-    features: Sequence[str] = FEATURE_COLUMNS,
-    seed: int = 42,
-    parallelism: int = 16,
-) -> DataFrame:
-    """Per candidate: mean and population deviation of the fold AUCs (3 dp), and the fold count.
+def fold_aucs(
+    train_with_folds: DataFrame, candidates: Sequence[Candidate], features: Sequence[str], seed: int, parallelism: int
+) -> list[tuple[int, int, float]]:
+    """Held-out AUC of every candidate and fold, as (place in ``candidates``, fold, AUC).
 
     Fold fits are independent; up to ``parallelism`` run at once, so the slowest
     candidate's folds start immediately instead of after the faster ones.
     """
-    spark = train_with_folds.sparkSession
     data = train_with_folds.persist()
     folds = sorted(r["fold"] for r in data.select("fold").distinct().collect())
 
     def one(task):
-        cand, fold = task
-        model = fit_candidate(cand, data.filter(F.col("fold") != fold), features, seed)
+        place, fold = task
+        model = fit_candidate(candidates[place], data.filter(F.col("fold") != fold), features, seed)
         held = predict_probability(model, data.filter(F.col("fold") == fold))
         auc = metrics.roc_auc(held, score="probability").collect()[0]["auc"]
-        return cand.name, fold, float(auc)
+        return place, fold, float(auc)
 
     # Slowest candidates first, so their folds are never queued behind quicker ones.
-    tasks = [(c, f) for c in reversed(list(candidates)) for f in folds]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(one, tasks))
-    data.unpersist()
-    rows = spark.createDataFrame(results, "model string, fold int, auc double")
+    tasks = [(place, f) for place in reversed(range(len(candidates))) for f in folds]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            return list(pool.map(one, tasks))
+    finally:
+        data.unpersist()
+
+
+def cross_validate(
+    train_with_folds: DataFrame,
+    candidates: Sequence[Candidate] = CANDIDATES,
+    features: Sequence[str] = FEATURE_COLUMNS,
+    seed: int = 42,
+    parallelism: int = 16,
+) -> DataFrame:
+    """Per candidate: mean and population deviation of the fold AUCs (3 dp), and the fold count."""
+    spark = train_with_folds.sparkSession
+    results = fold_aucs(train_with_folds, candidates, features, seed, parallelism)
+    named = [(candidates[place].name, fold, auc) for place, fold, auc in results]
+    rows = spark.createDataFrame(named, "model string, fold int, auc double")
     order = spark.createDataFrame([(c.name, i) for i, c in enumerate(candidates)], "model string, _ord int")
     return (
         rows.groupBy("model")

@@ -350,3 +350,12 @@ CHURN_OVER_TIME_ASOF_SQL = reference_sql(
               strftime(month_end, '%Y-%m') AS YearMonth, risk_band AS RiskBand
        FROM banded WHERE risk_band IN ('Low', 'Medium', 'High', 'Critical') GROUP BY month_end, risk_band""",
 )
+
+CHURN_SCORES_BY_SEGMENT_SQL = reference_sql(RISK_CTES, """
+SELECT segment, risk_band, customers, customers / nullif(sum(customers) OVER (PARTITION BY segment), 0) AS share
+FROM (
+  SELECT segment, risk_band, count(customer_id) AS customers
+  FROM (SELECT unnest(['Loyal', 'Growth', 'Standard', 'Inactive']) AS segment)
+  CROSS JOIN (SELECT unnest(['Low', 'Medium', 'High', 'Critical']) AS risk_band)
+  LEFT JOIN (SELECT * FROM customers JOIN bands USING (customer_id)) AS scored USING (segment, risk_band)
+  GROUP BY ALL) AS counted""")

@@ -214,6 +214,13 @@ def segment_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.segment_distribution(customer_table(spark, tables_dir))
 
 
+def segment_migration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How customers moved between RFM segments over the label window before the cutoff."""
+    from churnwise.operators import explore
+
+    return explore.segment_migration(transactions(spark, tables_dir), SETTINGS)
+
+
 # ---------------------------------------------------------------- metrics on a formula score
 
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,6 +341,17 @@ def risk_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _stand_in_bands(spark, tables_dir).select("customer_id", "risk_score", "pct", "risk_band")
 
 
+def churn_scores_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mix of risk bands within each RFM segment."""
+    from churnwise.operators import explore
+    from churnwise.settings import RISK_BANDS, SEGMENTS
+
+    customers = customer_table(spark, tables_dir)
+    bands = _stand_in_bands(spark, tables_dir, customers).select("customer_id", "risk_band")
+    joined = customers.select("customer_id", "segment").join(bands, "customer_id")
+    return explore.cross_table(joined, ("segment", SEGMENTS), ("risk_band", [band for band, _ in RISK_BANDS]))
+
+
 def _reference_date(spark: SparkSession, tables_dir: str):
     row = cleaning.time_anchors(transactions(spark, tables_dir), SETTINGS).collect()[0]
     return row["reference_date"]
@@ -573,6 +591,26 @@ def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def tune_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Settings of the tree-based candidates compared on the training folds; the best one is tested."""
+    from churnwise.operators import tuning
+
+    folded = _folded(spark, tables_dir)
+    train, test = (folded.where(F.col("split") == part) for part in ("train", "test"))
+    return tuning.tune_models(train, test, seed=SETTINGS.random_state)
+
+
+def evaluate_own_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A caller's classifier, here one shallow decision tree, evaluated like the built-in candidates."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+
+    from churnwise.operators import models
+    from churnwise.plans import pipeline
+
+    own = models.own_candidate("Own", DecisionTreeClassifier(maxDepth=3, seed=SETTINGS.random_state))
+    return pipeline.evaluate_with_calibration(own, *_split_parts(spark, tables_dir), settings=SETTINGS)
+
+
 def select_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     from churnwise.operators import models
 

@@ -49,10 +49,10 @@ class FinalModel:
 
 def fit_final_model(
     matrix: DataFrame, winner: str, use_calibrated: bool = False, method: str = "isotonic",
-    settings: RetentionSettings = RetentionSettings(),
+    settings: RetentionSettings = RetentionSettings(), candidates: tuple = models.CANDIDATES,
 ) -> FinalModel:
     """Refit the winner on every customer; optionally calibrate (both classes and at least 10 rows needed)."""
-    cand = models.candidate(winner)
+    cand = models.candidate(winner, candidates)
     counts = sampling.class_counts(matrix)
     n = sum(counts.values())
     if use_calibrated and len([c for c in counts.values() if c > 0]) == 2 and n >= 10:
@@ -98,10 +98,11 @@ def export_results(
     importance: DataFrame | None = None,
     comparison: DataFrame | None = None,
     scored_at: dt.datetime | None = None,
+    candidates: tuple = models.CANDIDATES,
 ) -> DataFrame:
     """Validate, refit, score and band every customer, then write reports, tables, model and metadata."""
     validation.validate_inputs(transactions, customers, matrix, winner, settings.features)
-    final = fit_final_model(matrix, winner, use_calibrated, settings=settings)
+    final = fit_final_model(matrix, winner, use_calibrated, settings=settings, candidates=candidates)
     anchors = transactions.agg((F.max("invoice_date") + F.expr("INTERVAL 1 DAY")).alias("ref")).collect()[0]
     bands = score_customers(final.model, matrix).drop("churned")
     stamped = risk.stamp_scores(bands, F.lit(anchors["ref"]), final.model_name, model_version, scored_at)
@@ -130,6 +131,17 @@ def evaluate_candidate(model, test: DataFrame, name: str, settings: RetentionSet
     return metrics.evaluation_row(probs, name, settings.top_k, settings.threshold, score="probability")
 
 
+def evaluate_with_calibration(
+    cand: models.Candidate, train: DataFrame, test: DataFrame, method: str = "isotonic", settings: RetentionSettings = RetentionSettings()
+) -> DataFrame:
+    """Test metrics of a candidate, also a caller's own one, as it is and after calibration."""
+    plain = models.fit_candidate(cand, train, settings.features, settings.random_state)
+    calibrated, used = calibration.calibrate(cand, train, method, settings.cv_folds, settings.features, settings.random_state)
+    rows = [(plain, cand.name, "none"), (calibrated, f"{cand.name} (Calibrated)", used)]
+    before, after = (evaluate_candidate(m, test, name, settings).withColumn("calibration_used", F.lit(how)) for m, name, how in rows)
+    return before.union(after).select("name", "calibration_used", "auc", "f1_05", "f1_best", "best_thr", "precision_at_k")
+
+
 def calibration_comparison(uncalibrated: DataFrame, calibrated: DataFrame) -> DataFrame:
     """Rows Model, AUC, F1@0.50, BestF1, BestThr, Precision@10 (3 dp) for both evaluations."""
     from churnwise.functions.timing import round_half_even
@@ -176,7 +188,7 @@ def churn_scoring_run(
     cv = models.cross_validate(train, candidates, settings.features, settings.random_state, cv_parallelism)
     cv = cut_lineage(cv)
     winner = models.select_best_model(cv, candidates).collect()[0]["model"]
-    cand = next(c for c in candidates if c.name == winner)
+    cand = models.candidate(winner, candidates)
     fitted = models.fit_candidate(cand, train.drop("fold", "split"), settings.features, settings.random_state)
     uncal = evaluate_candidate(fitted, test, winner, settings)
     calibrated, used = calibration.calibrate(
@@ -187,7 +199,7 @@ def churn_scoring_run(
     importance = cut_lineage(explain.feature_importance(fitted, test, settings.features, settings.perm_repeats, settings.random_state))
     scored = export_results(
         transactions, customers, matrix, winner, out_root, model_version, settings, use_calibrated,
-        cv=cv, importance=importance, comparison=comparison,
+        cv=cv, importance=importance, comparison=comparison, candidates=candidates,
     )
     return scored.select(
         "customer_id", "churned", "segment", "risk_score", "risk_band", "scored_at", "reference_date",

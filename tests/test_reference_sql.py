@@ -38,6 +38,8 @@ CASES = {
     "churn_over_time": (risk.CHURN_OVER_TIME_SQL, ["ReferenceDate", "RiskBand"]),
     "churn_over_time_asof": (risk.CHURN_OVER_TIME_ASOF_SQL, ["ReferenceDate", "RiskBand"]),
     "cohort_retention": (explore.COHORT_RETENTION_SQL, ["cohort_month", "months_since"]),
+    "segment_migration": (explore.SEGMENT_MIGRATION_SQL, ["from_segment", "to_segment"]),
+    "churn_scores_by_segment": (risk.CHURN_SCORES_BY_SEGMENT_SQL, ["segment", "risk_band"]),
     "missing_value_report": (None, ["feature"]),
 }
 
@@ -49,7 +51,7 @@ def test_job_matches_reference_sql(spark, sf001, name):
     assert_frames_match(got, duck(sf001, sql), keys=keys)
 
 
-@pytest.mark.parametrize("name", ["customer_month_snapshots", "churn_over_time", "risk_band_summary"])
+@pytest.mark.parametrize("name", ["customer_month_snapshots", "churn_over_time", "risk_band_summary", "segment_migration"])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
     sql, keys = CASES[name]
     got = to_pandas(getattr(jobs, name)(spark, odd))
