@@ -3,8 +3,9 @@
 Pages are written as gzip members of WARC files.  Equal payloads are stored once: the
 others are revisit records.  The index sorts all captures by URL, with the host
 reversed so that a site's pages stand together, into compressed blocks; a sparse
-directory keeps the first key of each block.  A lookup searches the directory by
-bisection, reads one block, and then only the bytes of the records it found.
+directory keeps the first and last key of each block.  A look-up of many URLs is a
+Spark job: each searches the directory by bisection, reads the block it points to,
+and then only the bytes of the records it found.
 """
 
 from __future__ import annotations
@@ -14,15 +15,16 @@ import gzip
 import hashlib
 import json
 import uuid
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnwise.llm.common import read, staged
+from churnwise.llm.common import map_rows, read, staged
 from churnwise.session import scratch_path, ship_package
 
 #: Smaller payloads are always stored.
@@ -32,7 +34,8 @@ ARCHIVE_BYTES = 64 << 20
 #: Captures per index block.
 BLOCK_LINES = 2000
 CAPTURE = "key string, page_id long, archive string, offset long, length long"
-DIRECTORY = "first string, last string, file string, offset long, length long, lines long"
+CAPTURE_SCHEMA = pa.schema([("key", pa.string()), ("page_id", pa.int64()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
+INDEX_FILE = "first string, last string, file string, offset long, length long"
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -111,7 +114,6 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     rows = digested.join(stored, "digest", "left").select(
         "page_id", "url", "html", "digest", F.expr("if(page_id < stored or page_id is null, stored, null)").alias("refers_to")
     )
-    schema = pa.schema([("key", pa.string()), ("page_id", pa.int64()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
@@ -129,7 +131,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
                     out.write(member)
                     captures.append((url_key(row["url"]), row["page_id"], name, size, len(member)))
                     size += len(member)
-            yield _table(captures, schema)
+            yield _table(captures, CAPTURE_SCHEMA)
         if out:
             out.close()
 
@@ -139,34 +141,39 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
 
 
 def write_index(captures: DataFrame, folder: str) -> DataFrame:
-    """Write the sorted, compressed index blocks under ``folder``; return the sparse directory."""
-    schema = pa.schema([(n, pa.string() if n in ("first", "last", "file") else pa.int64()) for n in ("first", "last", "file", "offset", "length", "lines")])
+    """Write the sorted, compressed index blocks under ``folder``; return a row per index file.
+
+    Each file ends with its directory: first and last key and place of its blocks.
+    """
+    schema = pa.schema([(n, pa.string() if n in ("first", "last", "file") else pa.int64()) for n in ("first", "last", "file", "offset", "length")])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
         name, size, lines, blocks, out = f"{uuid.uuid4().hex}.idx.gz", 0, [], [], None
 
-        def close_block() -> None:
-            nonlocal size, lines, out
+        def put(rows: list) -> tuple[int, int]:
+            nonlocal size, out
             out = out or store.open_output_stream(f"{root}/{name}", compression=None)
-            block = gzip.compress("\n".join(map(json.dumps, lines)).encode(), mtime=0)
+            block = gzip.compress("\n".join(map(json.dumps, rows)).encode(), mtime=0)
             out.write(block)
-            blocks.append((lines[0][0], lines[-1][0], name, size, len(block), len(lines)))
-            size, lines = size + len(block), []
+            size += len(block)
+            return size - len(block), len(block)
 
         for batch in batches:
             for row in zip(*(c.to_pylist() for c in batch.columns)):
                 lines.append(row)
                 if len(lines) == BLOCK_LINES:
-                    close_block()
+                    blocks.append((lines[0][0], lines[-1][0], *put(lines)))
+                    lines = []
         if lines:
-            close_block()
-        if out:
+            blocks.append((lines[0][0], lines[-1][0], *put(lines)))
+        if blocks:
+            place = put(blocks)
             out.close()
-        yield _table(blocks, schema)
+            yield _table([(blocks[0][0], blocks[-1][1], name, *place)], schema)
 
     ordered = captures.repartitionByRange("key", "archive", "offset").sortWithinPartitions("key", "archive", "offset")
-    return staged(ordered.mapInArrow(write, DIRECTORY), "capture-directory")
+    return staged(ordered.mapInArrow(write, INDEX_FILE), "capture-index")
 
 
 def _block(store: fs.FileSystem, root: str, file: str, offset: int, length: int) -> list[list]:
@@ -174,31 +181,49 @@ def _block(store: fs.FileSystem, root: str, file: str, offset: int, length: int)
         return [json.loads(line) for line in gzip.decompress(f.read_at(length, offset)).decode().split("\n")]
 
 
-def look_up(url: str, directory: list[tuple], folder: str) -> list[dict]:
-    """All records of ``url``; ``directory`` holds the directory's rows in order of ``first`` and ``last``."""
-    store, root = open_folder(folder)
-    key, found = url_key(url), []
-    for first, _, file, offset, length, _ in directory[bisect_left(directory, key, key=lambda b: b[1]) :]:
-        if first > key:
-            break
-        for k, _, archive, at, size in _block(store, root, file, offset, length):
-            if k == key:
-                with store.open_input_file(f"{root}/{archive}") as f:
-                    found.append(parse_record(gzip.decompress(f.read_at(size, at))))
-    return found
-
-
-def read_archives(directory: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
-    """Every record that the index names, as RECORD; each task reads neighbouring ranges of the archives."""
-    captures = pa.schema([("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
-    records = pa.schema([(c.split()[0], k) for c, k in zip(RECORD.split(", "), kinds)])
+def look_up(urls: DataFrame, index: DataFrame, folder: str) -> DataFrame:
+    """All captures of the URLs in the column ``url``, each once; URLs without captures have none.
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Keys are searched in order, so that a task reads neighbouring blocks and each of them
+    once.  A key with captures in several index files is searched in each by itself.
+    """
+    files = sorted((r["last"], r["first"], r["file"], r["offset"], r["length"]) for r in index.collect())  # some 100,000s of captures each
+    lasts, firsts = [f[0] for f in files], [f[1] for f in files]
+
+    def place(columns: dict[str, list]) -> dict:
+        found = [(i, k) for k in columns["key"] for i in range(bisect_left(lasts, k), bisect_right(firsts, k))]
+        return {"file": [i for i, _ in found], "key": [k for _, k in found]}
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
+        at, blocks, held, lines = None, [], None, []
         for batch in batches:
-            for row in batch.to_pylist():
-                yield _table([tuple(x[2:]) for x in _block(store, root, row["file"], row["offset"], row["length"])], captures)
+            found = []
+            for file, key in zip(*(c.to_pylist() for c in batch.columns)):
+                name = files[file][2]
+                if file != at:
+                    at, blocks = file, _block(store, root, *files[file][2:])
+                for first, _, offset, length in blocks[bisect_left(blocks, key, key=itemgetter(1)) :]:
+                    if first > key:
+                        break
+                    if held != (file, offset):
+                        held, lines = (file, offset), _block(store, root, name, offset, length)
+                    found += lines[bisect_left(lines, key, key=itemgetter(0)) : bisect_right(lines, key, key=itemgetter(0))]
+                    if len(found) >= BLOCK_LINES:
+                        yield _table(found, CAPTURE_SCHEMA)
+                        found = []
+            yield _table(found, CAPTURE_SCHEMA)
+
+    keys = map_rows(urls.select("url"), lambda columns: {"key": [url_key(u) for u in columns["url"]]}, "key string").distinct()
+    tasks = max(len(files), urls.sparkSession.sparkContext.defaultParallelism)
+    placed = map_rows(keys, place, "file int, key string").repartitionByRange(tasks, "file", "key").sortWithinPartitions("file", "key")
+    return staged(placed.mapInArrow(search, CAPTURE), "found-captures")
+
+
+def read_archives(captures: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
+    """The records of ``captures``, as RECORD; each task reads neighbouring ranges of the archives."""
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string(), pa.binary()]
+    records = pa.schema([(c.split()[0], k) for c, k in zip(RECORD.split(", "), kinds)])
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = open_folder(folder)
@@ -218,12 +243,15 @@ def read_archives(directory: DataFrame, folder: str, payloads: bool = True) -> D
         if f:
             f.close()
 
-    places = directory.select("file", "offset", "length").mapInArrow(entries, "archive string, offset long, length long")
-    return places.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset").mapInArrow(fetch, RECORD)
+    # Captures are small, but what they stand for isn't: size the tasks by the archives.
+    stored = captures.agg(F.sum("length")).first()[0] or 0
+    tasks = max(-(-stored // ARCHIVE_BYTES), captures.sparkSession.sparkContext.defaultParallelism)
+    places = captures.select("archive", "offset", "length").repartitionByRange(tasks, "archive", "offset")
+    return places.sortWithinPartitions("archive", "offset").mapInArrow(fetch, RECORD)
 
 
 def archive_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Archive all pages, index them, and describe every record as read back."""
-    folder = scratch_path(spark, "warc")
-    directory = write_index(write_archives(read(spark, tables_dir, "pages"), folder), folder)
-    return read_archives(directory, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    """Archive all pages, index them, look all their URLs up, and describe every record as read back."""
+    folder, pages = scratch_path(spark, "warc"), read(spark, tables_dir, "pages")
+    index = write_index(write_archives(pages, folder), folder)
+    return read_archives(look_up(pages, index, folder), folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -103,34 +104,74 @@ def test_benchmark_hits_match_brute_force(spark, docs, rows):
         assert (row.n_hit, row["items"], row.contaminated) == (len(hit), sorted(found), bool(hit))
 
 
-def test_shards_are_even_gapless_and_stable(docs, rows):
-    placed, slot_map = shards.assign_shards(docs, shards=3, slots=64)
+def test_shards_are_even_gapless_and_stable(spark, docs, rows, tmp_path):
+    maps = str(tmp_path / "maps")
+    placed, slot_map = shards.assign_shards(docs, maps, shards=3, slots=64)
     by_shard = collections.defaultdict(list)
     for row in placed.collect():
         by_shard[row.shard].append(row)
-    assert sorted(len(v) for v in by_shard.values()) and sum(map(len, by_shard.values())) == len(rows)
+    given = sorted((d, 8 + len((t or "").encode()), zlib.crc32((t or "").encode())) for d, t, *_ in rows if d is not None)
+    assert sorted((r.doc_id, r.size, r.text_crc32) for v in by_shard.values() for r in v if r.doc_id is not None) == given
+    assert sum(map(len, by_shard.values())) == len(rows)
     assert all(sorted(r.slot for r in v) == list(range(len(v))) for v in by_shard.values())
     sizes = [sum(r.size for r in v) for v in by_shard.values()]
     assert max(sizes) - min(sizes) <= max(r.size for v in by_shard.values() for r in v) * 2
     before = {r.virtual_slot: r.shard for r in slot_map.collect()}
-    _, grown = shards.assign_shards(docs, shards=4, slots=64, current=slot_map, version=2)
+    assert sorted(before) == list(range(64)) and {r.version for r in slot_map.collect()} == {1}
+    _, grown = shards.assign_shards(docs, maps, shards=4, slots=64)
     after = {r.virtual_slot: r.shard for r in grown.collect()}
-    moved = [s for s in after if after[s] != before[s]]
-    assert set(after.values()) == {0, 1, 2, 3} and 0 < len(moved) < len(after) / 2
+    used = {r.virtual_slot for v in by_shard.values() for r in v}
+    moved = [s for s in used if after[s] != before[s]]
+    assert {after[s] for s in used} == {0, 1, 2, 3} and 0 < len(moved) < len(used) / 2
+    versions = collections.Counter(r.version for r in spark.read.parquet(maps).collect())
+    assert versions == {1: 64, 2: 64}
+
+
+def test_a_balanced_slot_map_is_kept(spark, tmp_path):
+    maps = str(tmp_path / "maps")
+    even = spark.createDataFrame([(i, 100) for i in range(40)], "virtual_slot int, bytes long")
+    first = shards.rebalance(even, maps, 4).collect()
+    assert sorted(shards.rebalance(even, maps, 4).collect()) == sorted(first)
+    heavy = spark.createDataFrame([(i, 900 if i < 4 else 100) for i in range(40)], "virtual_slot int, bytes long")
+    shards.rebalance(heavy, maps, 4)
+    latest = shards.latest_map(spark, maps).collect()
+    load = collections.Counter()
+    for r in latest:
+        load[r.shard] += 900 if r.virtual_slot < 4 else 100
+    assert max(load.values()) - min(load.values()) <= 100
+    assert sorted(shards.rebalance(heavy, maps, 4).collect()) == sorted(latest)
 
 
 def test_archives_round_trip_and_look_up(spark, tmp_path):
     long = "<p>" + "é" * 900
     pages = [(1, "http://B.org/x", long), (2, "http://a.b.org/?q", long), (3, None, None), (4, "no scheme", ""), (None, "http://b.org/y", long), (5, "http://b.org/x", "short")]
     folder = str(tmp_path / "warc")
-    directory = warc.write_index(warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder), folder)
-    found = {r.page_id: r for r in warc.read_archives(directory, folder).collect()}
+    captures = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
+    index = warc.write_index(captures, folder)
+    found = {r.page_id: r for r in warc.read_archives(captures, folder).collect()}
     assert {p: r.record_type for p, r in found.items()} == {1: "revisit", 2: "response", 3: "response", 4: "response", None: "revisit", 5: "response"}
     assert found[1].refers_to == 2 and bytes(found[2].payload).decode() == long
     assert all(found[p].payload_digest == hashlib.sha1((h or "").encode()).hexdigest() for p, _, h in pages)
-    blocks = sorted(tuple(r) for r in directory.collect())
-    assert sorted(r["page_id"] for r in warc.look_up("http://b.org/x", blocks, folder)) == [1, 5]
-    assert warc.look_up("http://nowhere.org/", blocks, folder) == []
+    urls = lambda *u: spark.createDataFrame([(x,) for x in u], "url string")
+    asked = warc.look_up(urls("http://b.org/x", "http://B.org/x", "http://nowhere.org/"), index, folder)
+    assert sorted(r.page_id for r in warc.read_archives(asked, folder).collect()) == [1, 5]
+    assert warc.look_up(urls("http://nowhere.org/", "zzz"), index, folder).count() == 0
+    assert sorted(str(r.page_id) for r in warc.look_up(urls(*[u for _, u, _ in pages]), index, folder).collect()) == sorted(str(p) for p, *_ in pages)
+
+
+def test_look_up_finds_keys_across_blocks_and_files(spark, tmp_path):
+    """A third of the captures have one URL, and fill several blocks and index files."""
+    folder, n = str(tmp_path / "warc"), 15000
+    url = F.expr("if(id % 3 = 0, 'http://hot.org/', concat('http://h', id % 97, '.org/', id % 5000))")  # made up for the test
+    pages = spark.range(n).select(F.col("id").alias("page_id"), url.alias("url"), F.lit("x").alias("html"))
+    captures = warc.write_archives(pages, folder)
+    parts = [captures.where(c) for c in ("key < 'org,hot' or key = 'org,hot)/' and page_id < 7000", "key > 'org,hot)/' or key = 'org,hot)/' and page_id >= 7000")]
+    index = warc.write_index(parts[0], folder).union(warc.write_index(parts[1], folder))
+    assert index.count() >= 2
+    assert sorted(r.page_id for r in warc.look_up(pages, index, folder).collect()) == list(range(n))
+    some = pages.where("page_id in (3, 4, 5)")
+    expected = {r.page_id for r in pages.join(some.select("url").distinct(), "url").collect()}
+    assert {r.page_id for r in warc.look_up(some, index, folder).collect()} == expected
 
 
 def test_packed_ids_round_trip():
@@ -261,9 +302,13 @@ def test_missing_languages_are_filled(spark):
     assert {r.doc_id: r.lang for r in kept} == {i: ["en", "de"][i % 2] for i in range(210)}
 
 
-def test_empty_tables(spark, docs):
+def test_empty_tables(spark, docs, tmp_path):
     none = docs.limit(0)
     assert simhash.near_duplicate_groups(none).count() == passages.cut_repeats(none).count() == 0
-    assert shards.assign_shards(none)[0].count() == 0
+    assert shards.assign_shards(none, str(tmp_path / "maps"))[0].count() == 0
+    captures = warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "warc"))
+    index = warc.write_index(captures, str(tmp_path / "warc"))
+    found = warc.look_up(spark.createDataFrame([("http://a.org",)], "url string"), index, str(tmp_path / "warc"))
+    assert warc.read_archives(found, str(tmp_path / "warc")).count() == 0
     assert language.fit(none) == (None, [])
     assert decontaminate.mark_contaminated(docs.select("text"), spark.createDataFrame([], "item_id long, text string")).where("contaminated").count() == 0
