@@ -17,7 +17,7 @@ from churnwise.settings import FEATURE_COLUMNS
 
 #: Changed values to try per candidate, besides its own settings.
 SETTINGS_TO_TRY: dict[str, tuple[dict, ...]] = {
-    "RandomForest": ({"maxDepth": 6},),
+    "RandomForest": ({"minInstancesPerNode": 20},),
     "BoostedTrees": ({"maxIter": 100, "stepSize": 0.2},),
 }
 
