@@ -76,6 +76,19 @@ def test_short_and_empty_pages_in_the_middle_count(spark):
     assert api.unwrap_api_pages(api.paged_range(recorded)).count() == 6
 
 
+def test_recorded_pages_count_whatever_their_numbers(spark, tmp_path):
+    numbers = F.when(F.col("page_no") == 1, 0).when(F.col("page_no") == 2, 7).otherwise(10_000)
+    recorded = pages(spark, [2, 1, 2]).withColumn("page_no", numbers.cast("long"))
+    recorded.write.parquet(str(tmp_path / "api_pages.parquet"))
+    found = jobs.orders_api_ingest(spark, str(tmp_path))
+    assert sorted(r.page_no for r in found.collect()) == [0, 0, 7, 10_000, 10_000]
+    failed = recorded.withColumn("http_status", F.when(F.col("page_no") == 7, 503).otherwise(200))
+    with pytest.raises(api.ApiPageError, match="page 7"):
+        api.ingest_api_orders(failed, str(tmp_path / "failed"), recorded=True)
+    kept = api.ingest_api_orders(failed, str(tmp_path / "kept"), on_error="stop", recorded=True)
+    assert [r.page_no for r in kept.collect()] == [0, 0]
+
+
 def test_iso_times_and_chosen_time_field(spark):
     times = ["2021-07-12T12:00Z", "2021-07-12T14:00:00.123456789+02", "2021-07-12T07:30:00,5-0430", "2021-07-12 12:00", "2021-07-12T12:00:60Z", "2021-07-12T12Z"]
     body = json.dumps([{"id": i, "customer_id": 7, "paid_at": t, "order_date": "2020-01-01 00:00:00"} for i, t in enumerate(times)])
