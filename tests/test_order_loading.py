@@ -82,6 +82,7 @@ def test_recorded_pages_count_whatever_their_numbers(spark, tmp_path):
     recorded.write.parquet(str(tmp_path / "api_pages.parquet"))
     found = jobs.orders_api_ingest(spark, str(tmp_path))
     assert sorted(r.page_no for r in found.collect()) == [0, 0, 7, 10_000, 10_000]
+    assert {r.source for r in jobs.load_orders(spark, str(tmp_path)).collect()} == {"api"}
     failed = recorded.withColumn("http_status", F.when(F.col("page_no") == 7, 503).otherwise(200))
     with pytest.raises(api.ApiPageError, match="page 7"):
         api.ingest_api_orders(failed, str(tmp_path / "failed"), recorded=True)
