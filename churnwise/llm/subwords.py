@@ -335,6 +335,6 @@ def sample_segmentations(docs: DataFrame, vocabulary: str, samples: int = SAMPLE
 
 
 def subword_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampled segmentations of every document, as digests."""
+    """Sampled segmentations of every document, with their piece ids."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(read(spark, tables_dir, "documents"), vocabulary, with_ids=False)
+    return sample_segmentations(read(spark, tables_dir, "documents"), vocabulary)

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import collections
+import os
 import random
 import re
 import zlib
 
 import pytest
+from sentencepiece import SentencePieceProcessor
 
-from churnwise.llm import language, quality
+from churnwise.llm import language, quality, subwords
 
 ODD_TEXTS = [None, "", " \t\n", "a", "a b", "a b c a b c", "x\nx\n x\nx \n\n\n", "a b c\x85d", "#*$%&|<> a#b\r\nq\r\nq\n", "a a a a a", "é\x0bü\x0cß\n" * 4]
 
@@ -63,3 +65,13 @@ def test_languages_of_held_out_documents(spark, sentences, tmp_path):
     assert sum(found[i].lang_pred == sentences[i][0] for i in held) > 0.95 * len(held)
     assert {found[i].lang_pred for i in (1000, 1001, 1002)} == {language.UNKNOWN}
     assert report("wrong", True) == found  # their labels never reach the training
+
+
+def test_subword_report_gives_the_ids_of_every_segmentation(spark, tmp_path):
+    texts = [None, "", "the cat sat on that mat", "zwei  Katzen,\nё 中 x2"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = subwords.subword_report(spark, str(tmp_path)).collect()
+    plain = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    assert collections.Counter(r.doc_id for r in found) == {0: 1, 1: 1, 2: 2, 3: 2}
+    for r in found:
+        assert len(r.ids) == r.n_pieces and plain.decode(r.ids) == (texts[r.doc_id] or "")
