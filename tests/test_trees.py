@@ -34,6 +34,52 @@ def test_more_trees_take_no_more_jobs(spark, customers, monkeypatch, kind, few,
     assert metrics.roc_auc(found, score="probability").first()["auc"] > 0.95
 
 
+@pytest.mark.parametrize("kind, params", [("forest", {"numTrees": 6}), ("boosted", {"maxIter": 6})])
+def test_folds_share_a_job_and_leave_out_their_own_customers(spark, customers, monkeypatch, kind, params):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 300)
+    cand, folded = models.Candidate("any", kind, params), customers.withColumn("fold", (F.col("customer_id") % 3).cast("int"))
+    jobs = []
+    for folds in ([0], [0, 1, 2]):
+        group = f"folds-{kind}-{len(folds)}"
+        spark.sparkContext.setJobGroup(group, "training")
+        fitted = models.fit_without_each_fold(cand, folded, folds, ("f0", "f1"))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0]
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 10_000)  # one task, so that samples don't depend on the parts
+    assemble, ensemble = models.build_pipeline(cand, ("f0", "f1"), 0).getStages()
+    for k, model in enumerate(ensemble.fit_without_each(assemble.transform(folded), [0, 1, 2])):
+        alone = models.fit_candidate(cand, folded.where(F.col("fold") != k), ("f0", "f1"))
+        for a, b in zip(model.tables()[1], alone.stages[-1].tables()[1], strict=True):
+            assert all(np.array_equal(a[name], b[name]) for name in b)
+        assert metrics.roc_auc(models.predict_probability(fitted[k], folded.where(F.col("fold") == k)), score="probability").first()["auc"] > 0.9
+
+
+def test_few_customers_are_trained_on_without_exchanges(spark):
+    assert trees.training_tasks(spark, 20_000) == 1 < trees.training_tasks(spark, 10_000_000)
+
+
+def test_long_totals_are_made_in_parts(monkeypatch):
+    monkeypatch.setattr(trees, "NUMBERS_TO_PART", 8)
+    folder, parts = tempfile.mkdtemp(prefix="sums-"), np.arange(30.0).reshape(3, 2, 5)
+
+    def run(task):
+        merge = trees.shared_sums(folder, task, 3)
+        return [merge(parts[task] * turn) for turn in range(4)]
+
+    with ThreadPoolExecutor(3) as pool:
+        for totals in pool.map(run, range(3)):
+            assert all((total == parts.sum(axis=0) * turn).all() for turn, total in enumerate(totals))
+
+
+def test_a_failed_training_ends_those_beside_it():
+    def fails(merge):
+        raise ValueError("no customers")
+
+    with pytest.raises(ValueError, match="no customers"):
+        trees.side_by_side([lambda merge: merge(np.ones(2)), fails], lambda own: own)
+
+
 def test_tasks_get_the_same_total():
     folder, parts = tempfile.mkdtemp(prefix="sums-"), np.arange(24.0).reshape(3, 2, 4)
 
