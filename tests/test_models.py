@@ -273,3 +273,17 @@ def test_cross_validation_accepts_on_the_order_tables(spark, sf001):
     best = jobs.select_best_model(spark, sf001).collect()[0]
     top = max(r["auc_mean"] for r in cv.values())
     assert best["auc_mean"] == top
+
+
+def test_training_steps_share_one_feature_matrix(spark, tmp_path, monkeypatch):
+    built = []
+
+    def made_up_customers(spark, tables_dir):
+        built.append(tables_dir)
+        return spark.range(40).selectExpr("id AS customer_id", "CAST(id % 2 AS INT) AS churned", "CAST(id AS DOUBLE) AS recency")
+
+    monkeypatch.setattr(jobs, "model_input", made_up_customers)
+    train, test = jobs._split_parts(spark, str(tmp_path))
+    assert (train.count(), test.count()) == (30, 10)
+    assert jobs._folded(spark, str(tmp_path)).count() == 40
+    assert len(built) == 1
