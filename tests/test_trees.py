@@ -55,6 +55,31 @@ def test_folds_share_a_job_and_leave_out_their_own_customers(spark, customers, m
         assert metrics.roc_auc(models.predict_probability(fitted[k], folded.where(F.col("fold") == k)), score="probability").first()["auc"] > 0.9
 
 
+@pytest.mark.parametrize("kind, params", [("forest", {"numTrees": 12}), ("boosted", {"maxIter": 3})])
+def test_few_customers_need_no_more_jobs_for_more_folds(spark, customers, kind, params):
+    cand, folded = models.Candidate("any", kind, params), customers.withColumn("fold", (F.col("customer_id") % 3).cast("int"))
+    jobs = []
+    for folds in ([0], [0, 1, 2]):
+        group = f"few-{kind}-{len(folds)}"
+        spark.sparkContext.setJobGroup(group, "training")
+        fitted = models.fit_without_each_fold(cand, folded, folds, ("f0", "f1"))
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0]
+    assert [len(model.stages[-1].tables()[1]) for model in fitted] == 3 * list(params.values())
+
+
+def test_a_forest_is_the_same_however_many_tasks_share_its_trees(customers, monkeypatch):
+    found = []
+    for tasks in (1, 3):
+        monkeypatch.setattr(trees, "MOST_TASKS", tasks)
+        model = models.fit_candidate(models.Candidate("any", "forest", {"numTrees": 17}), customers, ("f0", "f1"))
+        found.append(model.stages[-1].tables()[1])
+    for a, b in zip(*found, strict=True):
+        assert all(np.array_equal(a[name], b[name]) for name in b)
+
+
 def test_few_customers_are_trained_on_without_exchanges(spark):
     assert trees.training_tasks(spark, 20_000) == 1 < trees.training_tasks(spark, 10_000_000)
 
